@@ -1,9 +1,40 @@
 """End-to-end jobs: each reads the input tables from a data folder and returns
-a DataFrame (and, where the job publishes, writes its tables first)."""
+a DataFrame (and, where the job publishes, writes its tables first).
+
+``sql/`` holds a plain-SQL statement (DuckDB dialect, over the input tables
+registered as views under their names) of what each exactly-defined job
+returns.  The statements are written with ordinary joins, independently of
+the Spark plans, and the tests compare the two.
+"""
 
 from importlib import resources
 
+_INCLUDE = "-- include: "
 
-def reference_sql(name: str) -> str:
-    """The plain-SQL statement of what a job returns, for testing it (DuckDB dialect)."""
+
+def _read(name: str) -> str:
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
+
+
+def reference_sql(name: str) -> str:
+    """The SQL statement of job ``name``.
+
+    A line ``-- include: NAME`` stands for the shared expressions in
+    ``sql/NAME.sql`` and is replaced by them.
+    """
+    lines = []
+    for line in _read(name).splitlines():
+        if line.startswith(_INCLUDE):
+            lines.append(_read(line[len(_INCLUDE):].strip()).rstrip())
+        else:
+            lines.append(line)
+    return "\n".join(lines) + "\n"
+
+
+def reference_sql_names() -> list[str]:
+    """Names of the jobs that have a SQL statement (shared fragments excluded)."""
+    names = []
+    for entry in resources.files(__package__).joinpath("sql").iterdir():
+        if entry.name.endswith(".sql") and not entry.name.startswith("fact_model"):
+            names.append(entry.name[: -len(".sql")])
+    return sorted(names)

@@ -1,79 +1,4 @@
--- Monthly ARR fact over subscription_records, written as plain joins:
--- staged rows joined to the month calendar on "live at month end", summed
--- per account and month, gap-filled against each account's month range,
--- lagged and labelled.  Money is summed as DECIMAL(18,4).
-with staged as (
-    select
-        account_id::integer as account_id,
-        subscription_id,
-        subscription_start_date as start_date,
-        subscription_end_date as end_date,
-        case
-            when subscription_arr_usd > 0 and subscription_arr_usd < 0.001 then 0.0
-            else subscription_arr_usd
-        end as arr_usd
-    from subscription_records
-    where subscription_start_date <= subscription_end_date
-      and subscription_arr_usd >= 0
-),
-bounds as (
-    select
-        date_trunc('month', min(start_date))::date as spine_start,
-        date_trunc('month', max(end_date))::date as spine_end
-    from staged
-),
-spine as (
-    select cast(m as date) as date_month
-    from bounds, unnest(range(spine_start::timestamp, spine_end::timestamp, interval 1 month)) as t(m)
-),
-subscription_months as (
-    select s.account_id, s.arr_usd, d.date_month
-    from staged s
-    join spine d
-      on s.start_date <= last_day(d.date_month)
-     and s.end_date >= last_day(d.date_month)
-),
-monthly as (
-    select account_id, date_month, sum(arr_usd::decimal(18, 4)) as monthly_arr
-    from subscription_months
-    group by account_id, date_month
-),
-account_bounds as (
-    select account_id, min(date_month) as first_active_month, max(date_month) as last_active_month
-    from monthly
-    group by account_id
-),
-account_months as (
-    select b.account_id, d.date_month, b.first_active_month
-    from account_bounds b
-    join spine d on d.date_month between b.first_active_month and b.last_active_month
-),
-filled as (
-    select a.account_id, a.date_month, coalesce(m.monthly_arr, 0) as monthly_arr, a.first_active_month
-    from account_months a
-    left join monthly m
-      on m.account_id is not distinct from a.account_id
-     and m.date_month = a.date_month
-),
-lagged as (
-    select
-        *,
-        coalesce(lag(monthly_arr) over (partition by account_id order by date_month), 0) as prev_arr
-    from filled
-)
-select
-    account_id,
-    date_month,
-    monthly_arr::double as monthly_arr,
-    prev_arr::double as previous_month_arr,
-    (monthly_arr - prev_arr)::double as arr_change,
-    monthly_arr > 0 as is_active,
-    case
-        when monthly_arr > 0 and date_month = first_active_month then 'new'
-        when monthly_arr = 0 and prev_arr > 0 then 'churn'
-        when monthly_arr > 0 and prev_arr = 0 then 'reactivation'
-        when monthly_arr > prev_arr then 'upgrade'
-        when monthly_arr < prev_arr then 'downgrade'
-        else 'no_change'
-    end as change_category
-from lagged
+-- The monthly ARR fact table.
+with
+-- include: fact_model
+select * from fact
