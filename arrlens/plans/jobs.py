@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from arrlens.operators import analytics, arr, calendar, profiling, quality, reports, staging
 from arrlens.operators.checks import revenue_check_tables, run_checks
 from arrlens.plans import publishing
+from arrlens.sources import csv_files
+from arrlens.sources.catalog import new_work_dir
 from arrlens.sources.tables import (
     read_check_suite,
+    read_subscription_files,
     read_subscription_records,
     read_subscription_updates,
 )
@@ -292,3 +295,10 @@ def merge_subscription_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.publish_merged_records(
         _raw(spark, data_dir), read_subscription_updates(spark, data_dir)
     )
+
+
+def read_subscription_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored export lines back as CSV files, then load them typed."""
+    out = new_work_dir(spark, "csv-exports")
+    csv_files.write_csv_exports(read_subscription_files(spark, data_dir), out)
+    return csv_files.read_subscription_csv(spark, out)
