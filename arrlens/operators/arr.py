@@ -26,16 +26,21 @@ from arrlens.sources.schemas import FACT_COLUMNS
 CHANGE_CATEGORIES = ["new", "upgrade", "downgrade", "churn", "reactivation", "no_change"]
 
 
-def account_change_points(staged: DataFrame, include_end_month: bool = False) -> DataFrame:
+def account_change_points(
+    staged: DataFrame, include_end_month: bool = False, calendar_source: DataFrame | None = None
+) -> DataFrame:
     """Per account, the months where its live ARR changes (see the sweep module)."""
-    lo, hi = covered_months(staged, include_end_month)
+    lo, hi = covered_months(staged, include_end_month, calendar_source)
     return month_change_points(staged, ["account_id"], lo, hi, {"arr": exact_money("arr_usd")})
 
 
-def account_series(staged: DataFrame, include_end_month: bool = False) -> DataFrame:
+def account_series(
+    staged: DataFrame, include_end_month: bool = False, calendar_source: DataFrame | None = None
+) -> DataFrame:
     """Every account month from first to last live month, with decimal ``arr``,
     ``prev_arr``, ``live_periods``, ``first_month`` and ``last_month``."""
-    return month_series(account_change_points(staged, include_end_month), ["account_id"], ["arr"])
+    points = account_change_points(staged, include_end_month, calendar_source)
+    return month_series(points, ["account_id"], ["arr"])
 
 
 def account_month_totals(staged: DataFrame, include_end_month: bool = False) -> DataFrame:
@@ -121,14 +126,16 @@ def fact_from_series(series: DataFrame) -> DataFrame:
     )
 
 
-def monthly_arr_fact(staged: DataFrame, include_end_month: bool = False) -> DataFrame:
+def monthly_arr_fact(
+    staged: DataFrame, include_end_month: bool = False, calendar_source: DataFrame | None = None
+) -> DataFrame:
     """The fact table: ARR per account and month, change, activity and label.
 
     Rows run from each account's first to its last live month, so an account
     that stops for good gets no churn row.  All arithmetic is exact on
     4-decimal values; money is returned as double.
     """
-    return fact_from_series(account_series(staged, include_end_month))
+    return fact_from_series(account_series(staged, include_end_month, calendar_source))
 
 
 # ---------------------------------------------------------------------------

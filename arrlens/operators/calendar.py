@@ -46,13 +46,19 @@ def month_spine(staged: DataFrame, include_end_month: bool = False) -> DataFrame
     )
 
 
-def covered_months(staged: DataFrame, include_end_month: bool = False) -> tuple[Column, Column]:
+def covered_months(
+    staged: DataFrame, include_end_month: bool = False, calendar_source: DataFrame | None = None
+) -> tuple[Column, Column]:
     """First and last month a staged period counts in, capped at the calendar's end.
 
     A period counts in month M when start_date <= last day of M <= end_date.
+    The calendar comes from ``calendar_source`` (default: ``staged`` itself),
+    so a subset of accounts can be recomputed against the whole data set's
+    calendar.
     """
+    source = staged if calendar_source is None else calendar_source
     lo = first_covered_month("start_date")
-    hi = F.least(last_covered_month("end_date"), last_spine_month(staged, include_end_month))
+    hi = F.least(last_covered_month("end_date"), last_spine_month(source, include_end_month))
     return lo, hi
 
 

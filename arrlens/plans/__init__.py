@@ -10,6 +10,7 @@ the Spark plans, and the tests compare the two.
 from importlib import resources
 
 _INCLUDE = "-- include: "
+_FRAGMENTS = {"fact_model", "fact_model_with_end_month", "merged_records"}
 
 
 def _read(name: str) -> str:
@@ -35,6 +36,6 @@ def reference_sql_names() -> list[str]:
     """Names of the jobs that have a SQL statement (shared fragments excluded)."""
     names = []
     for entry in resources.files(__package__).joinpath("sql").iterdir():
-        if entry.name.endswith(".sql") and not entry.name.startswith("fact_model"):
+        if entry.name.endswith(".sql") and entry.name[: -len(".sql")] not in _FRAGMENTS:
             names.append(entry.name[: -len(".sql")])
     return sorted(names)

@@ -7,12 +7,15 @@ fact-based reports run over rows with a known account id.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from arrlens.operators import analytics, arr, calendar, profiling, quality, reports, staging
 from arrlens.operators.checks import revenue_check_tables, run_checks
-from arrlens.plans import publishing
+from arrlens.plans import publishing, refresh
 from arrlens.sources import csv_files
+from arrlens.streaming import updates as updates_stream
 from arrlens.sources.catalog import new_work_dir
 from arrlens.sources.tables import (
     read_check_suite,
@@ -302,3 +305,53 @@ def read_subscription_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "csv-exports")
     csv_files.write_csv_exports(read_subscription_files(spark, data_dir), out)
     return csv_files.read_subscription_csv(spark, out)
+
+
+# -- streaming jobs over the change feed -------------------------------------
+
+
+def _stream_paths(spark: SparkSession, name: str) -> updates_stream.StreamPaths:
+    root = new_work_dir(spark, name)
+    return updates_stream.StreamPaths(sink=f"{root}/out", checkpoint=f"{root}/checkpoint")
+
+
+def stream_dedup_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates_stream.stream_dedup_updates(spark, data_dir, _stream_paths(spark, "stream-dedup"))
+
+
+def stream_late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates_stream.stream_late_updates(spark, data_dir, _stream_paths(spark, "stream-late"))
+
+
+def stream_stage_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates_stream.stream_stage_updates(spark, data_dir, _stream_paths(spark, "stream-stage"))
+
+
+def stream_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates_stream.stream_quarantine_counts(spark, data_dir, _stream_paths(spark, "stream-quarantine"))
+
+
+def stream_updates_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates_stream.stream_updates_per_day(spark, data_dir, _stream_paths(spark, "stream-per-day"))
+
+
+def stream_late_update_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates_stream.stream_late_update_windows(spark, data_dir, _stream_paths(spark, "stream-windows"))
+
+
+def stream_subscription_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates_stream.stream_subscription_state(spark, data_dir, _stream_paths(spark, "stream-state"))
+
+
+def stream_monthly_arr_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates_stream.stream_monthly_arr_fact(
+        spark, _raw(spark, data_dir), data_dir, _stream_paths(spark, "stream-fact")
+    )
+
+
+def refresh_changed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact of the raw records, then refresh it with the change feed."""
+    database = f"revenue_refresh_{uuid.uuid4().hex[:12]}"
+    return refresh.refresh_changed_accounts(
+        _raw(spark, data_dir), read_subscription_updates(spark, data_dir), database
+    )

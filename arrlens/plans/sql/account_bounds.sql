@@ -1,4 +1,4 @@
 -- First and last live month per account.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select * from account_bounds

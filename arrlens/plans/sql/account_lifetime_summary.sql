@@ -1,5 +1,5 @@
 -- One line per account summarising its revenue history.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select account_id, min(date_month) as first_month, max(date_month) as last_month, count(*) as months,
        count(*) filter (where is_active) as active_months, max(monthly_arr) as peak_arr,

@@ -1,4 +1,4 @@
 -- Every month of each account's life.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select * from account_months

@@ -1,5 +1,5 @@
 -- Gap-filled account-month series with the previous month's ARR.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select account_id, date_month, monthly_arr::double as monthly_arr, first_active_month,
        prev_arr::double as previous_month_arr

@@ -1,5 +1,5 @@
 -- ARR, live periods and accounts per month and product line.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select date_month, product_line, sum(arr_usd::decimal(18, 4))::double as arr,
        count(*) as periods, count(distinct account_id) as accounts

@@ -1,5 +1,5 @@
 -- Monthly ARR bridge: opening, movements, closing.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select date_month,
     sum(previous_month_arr::decimal(18, 4))::double as opening_arr,

@@ -1,5 +1,5 @@
 -- Total ARR per calendar month, 0 where a month has no rows.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 , cal as (
     select cast(m as date) as date_month

@@ -1,4 +1,4 @@
 -- Records whose start date lies after their end date.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select * from typed where start_date > end_date

@@ -1,4 +1,4 @@
 -- Records with negative ARR.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select * from typed where arr_usd < 0

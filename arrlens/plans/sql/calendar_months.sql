@@ -1,5 +1,5 @@
 -- Every month from the first to the last fact month.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select cast(m as date) as date_month
 from (select min(date_month) as lo, max(date_month) as hi from known_fact) b,

@@ -1,4 +1,4 @@
 -- Every raw record typed and renamed.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select * from typed

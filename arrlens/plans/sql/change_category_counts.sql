@@ -1,5 +1,5 @@
 -- Account-months and ARR moved per label.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select change_category, count(*) as account_months,
        sum(arr_change::decimal(18, 4))::double as arr_change_total

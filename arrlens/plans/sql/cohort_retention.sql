@@ -1,5 +1,5 @@
 -- Retention by cohort of first paying month.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 , cohorts as (
     select account_id, min(date_month) as cohort_month from known_fact where is_active group by account_id

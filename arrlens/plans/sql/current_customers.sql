@@ -1,5 +1,5 @@
 -- Paying accounts in the latest month.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select date_month, count(*) filter (where is_active) as current_customers
 from known_fact where date_month = (select max(date_month) from known_fact)

@@ -1,4 +1,4 @@
 -- The fact table by month then account.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select * from known_fact order by date_month, account_id

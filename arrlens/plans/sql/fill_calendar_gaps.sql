@@ -1,5 +1,5 @@
 -- Fact rows plus a zero-ARR row for each month without rows, by month.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 , cal as (
     select cast(m as date) as date_month

@@ -1,5 +1,5 @@
 -- Accounts that started free and later paid.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 , firsts as (
     select account_id, min(date_month) as first_month,

@@ -1,5 +1,5 @@
 -- Monthly logo churn rate.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select date_month,
        count(*) filter (where previous_month_arr > 0) as at_risk_accounts,

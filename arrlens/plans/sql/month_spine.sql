@@ -1,4 +1,4 @@
 -- The model's month calendar.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select * from spine

@@ -1,4 +1,4 @@
 -- The monthly ARR fact table.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select * from fact

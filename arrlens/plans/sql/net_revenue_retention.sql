@@ -1,5 +1,5 @@
 -- Twelve-month net and gross revenue retention.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 , base as (
     select account_id, (date_month + interval 12 month)::date as date_month, monthly_arr::decimal(18, 4) as base_arr

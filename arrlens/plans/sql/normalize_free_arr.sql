@@ -1,5 +1,5 @@
 -- Typed records with the free-subscription marker ARR replaced by 0.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select account_id, subscription_id, subscription_quantity, deal_close_date, start_date, end_date,
        product_line, status,

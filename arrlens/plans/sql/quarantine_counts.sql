@@ -1,5 +1,5 @@
 -- Quarantined records per rule, largest first.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 , q as (
     select 'assert_valid_subscription_dates' as quarantine_reason from typed where start_date > end_date

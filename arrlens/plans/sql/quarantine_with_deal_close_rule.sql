@@ -1,5 +1,5 @@
 -- The quarantine with the deal-close rule added.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select 'assert_valid_subscription_dates' as quarantine_reason, * from typed where start_date > end_date
 union all

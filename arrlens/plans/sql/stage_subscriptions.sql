@@ -1,4 +1,4 @@
 -- Staged subscription periods.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select * from staged

@@ -1,5 +1,5 @@
 -- Staged rows lacking each required column.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select 'account_id' as column_name, count(*) filter (where account_id is null) as null_rows from staged
 union all select 'subscription_id', count(*) filter (where subscription_id is null) from staged

@@ -1,5 +1,5 @@
 -- Outcome of every raw record.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select case
          when start_date <= end_date and arr_usd >= 0 then 'staged'

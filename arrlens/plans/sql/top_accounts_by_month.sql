@@ -1,5 +1,5 @@
 -- The ten largest paying accounts per month.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 , ranked as (
     select date_month, account_id, monthly_arr,

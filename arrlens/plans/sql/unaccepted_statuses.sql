@@ -1,5 +1,5 @@
 -- Staged statuses outside active and expired.
-with
+with source_records as (select * from subscription_records),
 -- include: fact_model
 select status as value_field, count(*) as n_records from staged
 where status is not null and status not in ('active', 'expired')

@@ -102,19 +102,10 @@ def read_audit_tables(
     return found
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked through Hadoop's file system so it works on any store."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
 __all__ = [
     "ensure_checkpoint_dir",
     "ensure_database",
     "new_work_dir",
-    "path_exists",
     "publish_table",
     "publish_view",
     "qualified",
