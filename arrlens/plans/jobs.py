@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrlens.operators import analytics, arr, calendar, profiling, quality, reports, staging
+from arrlens.operators import analytics, arr, calendar, chains, profiling, quality, reports, staging
 from arrlens.operators.checks import revenue_check_tables, run_checks
 from arrlens.plans import publishing, refresh
 from arrlens.sources import csv_files
@@ -355,3 +355,7 @@ def refresh_changed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_changed_accounts(
         _raw(spark, data_dir), read_subscription_updates(spark, data_dir), database
     )
+
+
+def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chains.renewal_chains(_staged(spark, data_dir))
