@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrlens.operators import analytics, arr, calendar, chains, profiling, quality, reports, staging
+from arrlens.operators import analytics, arr, calendar, chains, models, profiling, quality, reports, staging
 from arrlens.operators.checks import revenue_check_tables, run_checks
 from arrlens.plans import publishing, refresh
 from arrlens.sources import csv_files
@@ -359,3 +359,14 @@ def refresh_changed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.renewal_chains(_staged(spark, data_dir))
+
+
+# -- predictive reports ------------------------------------------------------
+
+
+def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.churn_risk_scores(_known_fact(spark, data_dir))
+
+
+def arr_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.arr_forecast(_known_fact(spark, data_dir), _staged(spark, data_dir))
