@@ -74,7 +74,7 @@ def read_subscription_csv(spark: SparkSession, path: str) -> DataFrame:
     Line 1 of each file is its header; empty lines are skipped; surrounding
     double quotes are removed and an empty field is null.
     """
-    lines = numbered_lines(spark, path)
+    lines = numbered_lines(spark, path).where(F.col("value") != "")
     parsed = lines.select(
         "file_name",
         "file_path",
@@ -87,8 +87,7 @@ def read_subscription_csv(spark: SparkSession, path: str) -> DataFrame:
         F.array(*[F.col(f"r.f{i}") for i in range(len(RAW_SUBSCRIPTION_SCHEMA.fields))]).alias("fields"),
     )
     headers = parsed.where(F.col("line_no") == 1).select("file_path", F.col("fields").alias("header"))
-    data = lines.where((F.col("line_no") > 1) & (F.col("value") != "")).select("file_path", "line_no")
-    data = parsed.join(data, ["file_path", "line_no"], "left_semi").join(headers, "file_path")
+    data = parsed.where(F.col("line_no") > 1).join(headers, "file_path")
 
     def field(name: str) -> F.Column:
         pos = F.array_position("header", name)
