@@ -113,4 +113,4 @@ def remove_repeated_passages(
             )
 
     kept = with_spans(texts, spans).mapInArrow(keep, "doc long, n_words long, n_removed long, kept_text string")
-    return kept.select(F.expr(f"nullif(doc, {NO_ID + 1} - 1)").alias(id_column), "n_words", "n_removed", "kept_text")
+    return kept.select(F.nullif("doc", F.lit(NO_ID)).alias(id_column), "n_words", "n_removed", "kept_text")

@@ -193,4 +193,4 @@ def remove_repeated_strings(
             )
 
     kept = with_spans(texts, spans).mapInArrow(keep, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return kept.select(F.expr(f"nullif(doc, {NO_ID + 1} - 1)").alias(id_column), "n_bytes", "n_removed", "n_spans", "kept")
+    return kept.select(F.nullif("doc", F.lit(NO_ID)).alias(id_column), "n_bytes", "n_removed", "n_spans", "kept")
