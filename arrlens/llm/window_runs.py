@@ -71,7 +71,8 @@ def shared_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A kind has its number of occurrences and, as ``at``, the first of them.
     """
-    grams = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("gram")
+    # Stored, so that the join below can split a minimiser that a large share of all runs have.
+    grams = stored(runs.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("gram"), "shared-grams")
     shared = stored(runs.join(grams, "gram"), "shared-runs")
     kinds = shared.groupBy("gram", "run").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "first", "windows", "anchor")).alias("at")
