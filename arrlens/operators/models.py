@@ -8,13 +8,15 @@ trained and applied on the cluster.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrlens.functions.columns import exact_money, month_start, to_double
+from arrlens.functions.columns import exact_money, to_double
 
 HORIZON_MONTHS = 3
 HOLDOUT_MONTHS = 12
@@ -40,8 +42,8 @@ FEATURES = [
 
 
 def churn_features(fact: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
-    """Per account-month: features from the account's rows up to that month,
-    and ``label`` = 1 when a churn row follows within ``horizon`` months."""
+    """Per account-month: features from the account's rows up to that month, and
+    ``label`` = 1 when the account doesn't pay, or has no row, in one of the next ``horizon`` months."""
     w = Window.partitionBy("account_id").orderBy("date_month")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last12 = w.rowsBetween(-11, Window.currentRow)
@@ -80,27 +82,30 @@ def churn_features(fact: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
         (cycle == 10).cast("double").alias("cycle_10"),
         (cycle == 11).cast("double").alias("cycle_11"),
         (tenure_cycle >= 9).cast("double").alias("tenure_cycle_9_11"),
-        F.coalesce(F.max((F.col("change_category") == "churn").cast("int")).over(ahead), F.lit(0))
-        .cast("double")
-        .alias("label"),
+        (F.count_if("is_active").over(ahead) < horizon).cast("double").alias("label"),
     )
 
 
-def _windows(fact: DataFrame, horizon: int, holdout: int):
-    """(feature rows of paying months, last training month, scoring month S).
+def _months(fact: DataFrame, as_of: date, horizon: int, holdout: int) -> tuple[DataFrame, date, date]:
+    """Feature rows of the paying months observed by ``as_of``, the last month to train on and the last with a label.
 
-    A month is labelled when the month ``horizon`` later is within the fact
-    table.  Open-ended contracts extend the table decades into the future,
-    where no account can churn, so S is the last labelled month in which
-    some paying account does churn within the horizon: the latest month a
-    score can be checked against.
+    Months are held out as long as their labels, and those of the months
+    trained on, do not overlap.
     """
-    last = fact.select(F.max("date_month")).scalar()
-    rows = churn_features(fact, horizon).where(F.col("is_active"))
-    labelled = rows.where(F.col("date_month") <= F.add_months(last, -horizon))
-    scoring = labelled.where(F.col("label") == 1).select(F.max("date_month")).scalar()
-    train_until = F.add_months(scoring, -holdout)
-    return labelled, train_until, scoring
+    observed = last_observed_month(as_of)
+    labelled = months_later(observed, -horizon)
+    rows = churn_features(fact.where(F.col("date_month") <= F.lit(observed)), horizon).where("is_active")
+    return rows, months_later(labelled, -holdout - horizon), labelled
+
+
+def last_observed_month(as_of: date) -> date:
+    """The last month that was over at the end of ``as_of``."""
+    return months_later((as_of + timedelta(days=1)).replace(day=1), -1)
+
+
+def months_later(month: date, count: int) -> date:
+    number = month.year * 12 + month.month - 1 + count
+    return date(number // 12, number % 12 + 1, 1)
 
 
 def _fit(train: DataFrame):
@@ -109,54 +114,55 @@ def _fit(train: DataFrame):
     return assembler, model
 
 
-def churn_risk_scores(fact: DataFrame, horizon: int = HORIZON_MONTHS, holdout: int = HOLDOUT_MONTHS) -> DataFrame:
-    """Probability that each account paying in the scoring month S churns
-    within ``horizon`` months.
+def _scored(fact: DataFrame, as_of: date, horizon: int, holdout: int) -> tuple[DataFrame, date]:
+    rows, train_until, labelled = _months(fact, as_of, horizon, holdout)
+    assembler, model = _fit(rows.where(F.col("date_month") <= F.lit(train_until)))
+    held = rows.where(F.col("date_month") > F.lit(months_later(labelled, -holdout)))
+    scored = model.transform(assembler.transform(held))
+    return scored.select("account_id", "date_month", "label", vector_to_array("probability")[1].alias("churn_probability")), labelled
+
 
-    The model trains on paying account-months before the ``holdout``
-    labelled months ending at S, and scores the accounts paying in S.
+def churn_risk_scores(fact: DataFrame, as_of: date, horizon: int = HORIZON_MONTHS, holdout: int = HOLDOUT_MONTHS) -> DataFrame:
+    """Probability that a paying account stops paying within ``horizon`` months.
+
+    Only months that were over at ``as_of`` are used.  Scored are the last
+    ``holdout`` months with a known outcome and those after them; the model is
+    trained on months whose outcomes were known before.
     """
-    labelled, train_until, scoring = _windows(fact, horizon, holdout)
-    assembler, model = _fit(labelled.where(F.col("date_month") <= train_until))
-    scored = model.transform(assembler.transform(labelled.where(F.col("date_month") == scoring)))
-    return scored.select(
-        "account_id",
-        "date_month",
-        vector_to_array("probability")[1].alias("churn_probability"),
-    )
+    return _scored(fact, as_of, horizon, holdout)[0].drop("label")
 
 
-def holdout_scores(fact: DataFrame, horizon: int = HORIZON_MONTHS, holdout: int = HOLDOUT_MONTHS) -> DataFrame:
-    """Scores and labels of every paying account-month in the holdout months (for evaluation)."""
-    labelled, train_until, scoring = _windows(fact, horizon, holdout)
-    assembler, model = _fit(labelled.where(F.col("date_month") <= train_until))
-    held = labelled.where((F.col("date_month") > train_until) & (F.col("date_month") <= scoring))
-    return model.transform(assembler.transform(held)).select(
-        "account_id", "date_month", "label", vector_to_array("probability")[1].alias("churn_probability")
-    )
+def holdout_scores(fact: DataFrame, as_of: date, horizon: int = HORIZON_MONTHS, holdout: int = HOLDOUT_MONTHS) -> DataFrame:
+    """Scores and labels of every paying account-month that was held out and has a known outcome."""
+    scored, labelled = _scored(fact, as_of, horizon, holdout)
+    return scored.where(F.col("date_month") <= F.lit(labelled))
+
+
+def monthly_retention(fact: DataFrame, observed: date) -> DataFrame:
+    """Share of ARR that is still there a month later, over the year up to ``observed``, as one row.
+
+    An account that stops for good has no later row and counts as lost.
+    """
+    rows = fact.where((F.col("date_month") <= F.lit(observed)) & (F.col("date_month") >= F.lit(months_later(observed, -12))))
+    later = F.lead("monthly_arr", 1, 0.0).over(Window.partitionBy("account_id").orderBy("date_month"))
+    pairs = rows.withColumn("later", later).where(F.col("date_month") < F.lit(observed))
+    kept = to_double(F.sum(exact_money(F.least("later", "monthly_arr"))))
+    base = to_double(F.sum(exact_money("monthly_arr")))
+    return pairs.agg(F.when(base > 0, kept / base).otherwise(F.lit(1.0)).alias("retention"))
 
 
-def arr_forecast(fact: DataFrame, staged: DataFrame, horizon: int = 12) -> DataFrame:
+def arr_forecast(fact: DataFrame, as_of: date, horizon: int = 12) -> DataFrame:
     """Expected ARR per account and in total for ``horizon`` months after the
-    last fully observed month.
+    last month that was over at ``as_of``.
 
-    The data's as-of day is the latest deal-close date among staged periods;
-    the last fully observed month is the one before that day's month.
     Contracted ARR (already signed, in the fact table) is kept; where an
     account's ARR at the observed month exceeds what is contracted, the gap
-    is expected to renew at the gross monthly retention observed over the
-    twelve months up to the observed month, compounded per month ahead.
-    Rows with ``account_id`` null are the totals.
+    is expected to renew at the monthly retention of the year up to the
+    observed month, compounded per month ahead.  Rows with ``account_id`` null
+    are the totals.
     """
-    as_of = staged.select(F.max("deal_close_date")).scalar()
-    observed = F.add_months(month_start(as_of), -1)
-
-    history = fact.where((F.col("date_month") <= observed) & (F.col("date_month") > F.add_months(observed, -12)))
-    lost = -F.sum(F.when(F.col("change_category").isin("churn", "downgrade"), exact_money("arr_change")))
-    base = F.sum(exact_money("previous_month_arr"))
-    retention = history.agg(
-        F.when(base > 0, F.greatest(F.lit(0.0), 1 - to_double(lost) / to_double(base))).otherwise(F.lit(1.0))
-    ).scalar()
+    observed = F.lit(last_observed_month(as_of))
+    retention = monthly_retention(fact, last_observed_month(as_of)).scalar()
 
     at_observed = fact.where(F.col("date_month") == observed).select(
         "account_id", F.col("monthly_arr").alias("observed_arr")

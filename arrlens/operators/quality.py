@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrlens.operators.staging import cast_subscriptions, typed_columns
@@ -147,3 +147,28 @@ def predicate_fails(predicate: str) -> Column:
 def check_expression(df: DataFrame, predicate: str) -> DataFrame:
     """Rows where ``predicate`` is false (null passes)."""
     return df.where(predicate_fails(predicate))
+
+
+def fact_violations(fact: DataFrame) -> DataFrame:
+    """Accounts whose fact rows break a law of the fact table, one row for each law broken.
+
+    ``non_contiguous``: months are left out or repeated; ``change_sum``: the
+    changes don't add up to the last month's ARR; ``many_new``: more than one
+    row is new; ``bad_previous``: a previous ARR isn't that of the month before.
+    """
+    by_month = Window.partitionBy("account_id").orderBy("date_month")
+    before = F.lag("date_month").over(by_month)
+    rows = fact.where(F.col("account_id").isNotNull()).select(
+        "*",
+        (before.isNotNull() & (F.add_months(before, 1) != F.col("date_month"))).alias("gap"),
+        (F.col("previous_month_arr") != F.coalesce(F.lag("monthly_arr").over(by_month), F.lit(0.0))).alias("wrong"),
+    )
+    last = F.max_by("monthly_arr", "date_month")
+    laws = {
+        "non_contiguous": F.max("gap"),
+        "change_sum": F.abs(F.sum("arr_change") - last) > 0.00005,
+        "many_new": F.count_if(F.col("change_category") == "new") > 1,
+        "bad_previous": F.max("wrong"),
+    }
+    broken = F.array_compact(F.array(*(F.when(law, F.lit(name)) for name, law in laws.items())))
+    return rows.groupBy("account_id").agg(broken.alias("broken")).select("account_id", F.explode("broken").alias("violation"))

@@ -10,7 +10,8 @@ the Spark plans, and the tests compare the two.
 from importlib import resources
 
 _INCLUDE = "-- include: "
-_FRAGMENTS = {"fact_model", "fact_model_with_end_month", "merged_records"}
+_FRAGMENTS = {"arr_by_level_changes", "merged_records"}
+_DEFAULTS = {"extra_months": "0"}
 
 
 def _read(name: str) -> str:
@@ -21,12 +22,17 @@ def reference_sql(name: str) -> str:
     """The SQL statement of job ``name``.
 
     A line ``-- include: NAME`` stands for the shared expressions in
-    ``sql/NAME.sql`` and is replaced by them.
+    ``sql/NAME.sql`` and is replaced by them; ``setting=value`` after the name
+    fills in ``:setting`` there.
     """
     lines = []
     for line in _read(name).splitlines():
         if line.startswith(_INCLUDE):
-            lines.append(_read(line[len(_INCLUDE):].strip()).rstrip())
+            fragment, *settings = line[len(_INCLUDE):].split()
+            text = _read(fragment).rstrip()
+            for setting, value in (_DEFAULTS | dict(s.split("=") for s in settings)).items():
+                text = text.replace(f":{setting}", value)
+            lines.append(text)
         else:
             lines.append(line)
     return "\n".join(lines) + "\n"

@@ -7,7 +7,7 @@ fact-based reports run over rows with a known account id.
 
 from __future__ import annotations
 
-import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +25,11 @@ from arrlens.sources.tables import (
 )
 
 
+#: Day at whose end the records were captured; later months are contracts, not observations.
+CAPTURED = date(2026, 6, 30)
+REFRESH_DATABASE = "revenue_refresh"
+
+
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_subscription_records(spark, data_dir)
 
@@ -351,22 +356,25 @@ def stream_monthly_arr_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_changed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of the raw records, then refresh it with the change feed."""
-    database = f"revenue_refresh_{uuid.uuid4().hex[:12]}"
-    return refresh.refresh_changed_accounts(
-        _raw(spark, data_dir), read_subscription_updates(spark, data_dir), database
-    )
+    records = _raw(spark, data_dir)
+    refresh.store_fact(records, REFRESH_DATABASE)
+    return refresh.refresh_changed_accounts(records, read_subscription_updates(spark, data_dir), REFRESH_DATABASE)
 
 
 def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.renewal_chains(_staged(spark, data_dir))
 
 
+def fact_invariant_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.fact_violations(_fact(spark, data_dir))
+
+
 # -- predictive reports ------------------------------------------------------
 
 
 def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.churn_risk_scores(_known_fact(spark, data_dir))
+    return models.churn_risk_scores(_known_fact(spark, data_dir), CAPTURED)
 
 
 def arr_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.arr_forecast(_known_fact(spark, data_dir), _staged(spark, data_dir))
+    return models.arr_forecast(_known_fact(spark, data_dir), CAPTURED)

@@ -1,12 +1,11 @@
 """Incremental refresh of the stored fact table after merging the change feed.
 
 The stored fact table is partitioned by a hash bucket of the account id.  A
-refresh recomputes only the accounts the feed touches and rewrites only the
-buckets holding them (dynamic partition overwrite); when the feed moves the
-calendar's end month, every account's series can change and the table is
-rebuilt in full.  The refresh is a pure function of the records and the
-feed, so re-running it after a stop, or with updates already applied, writes
-the same rows.
+refresh recomputes the buckets that hold accounts the feed touches and rewrites
+only those (dynamic partition overwrite); when the feed moves the calendar's
+end month, every account's series can change and the table is rebuilt in full.
+Buckets are computed from the records and the feed alone, never from the table
+they replace, so a rerun after a stop restores whatever the stop left out.
 """
 
 from __future__ import annotations
@@ -43,6 +42,12 @@ def write_bucketed_fact(fact: DataFrame, table: str, buckets: int) -> None:
     )
 
 
+def store_fact(records: DataFrame, database: str, table_name: str = "fct_monthly_arr", buckets: int = 64) -> None:
+    """Build the bucketed fact table from the records, replacing what is stored."""
+    ensure_database(records.sparkSession, database)
+    write_bucketed_fact(monthly_arr_fact(stage_subscriptions(records)), qualified(database, table_name), buckets)
+
+
 def _overwrite_partitions(df: DataFrame, table: str) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
     spark = df.sparkSession
@@ -77,7 +82,7 @@ def refresh_changed_accounts(
     table = qualified(database, table_name)
     old_staged = stage_subscriptions(records)
     if not spark.catalog.tableExists(f"{database}.{table_name}"):
-        write_bucketed_fact(monthly_arr_fact(old_staged), table, buckets)
+        store_fact(records, database, table_name, buckets)
 
     new_staged = stage_subscriptions(merge_subscription_updates(records, updates))
     if _calendar_end(old_staged) != _calendar_end(new_staged):
@@ -86,26 +91,16 @@ def refresh_changed_accounts(
         return spark.table(table).select(*FACT_COLUMNS)
 
     # Bucket on the fact's 32-bit account id: a hash depends on the value's type.
-    changed = (
-        changed_accounts(records, updates)
-        .select(F.col("account_id").cast("int").alias("account_id"))
-        .select("account_id", account_bucket("account_id", buckets).alias(BUCKET))
-    )
-    changed_ids = changed.select(F.col("account_id").alias("_changed"))
-    touched = changed.select(BUCKET).distinct()
-
-    recomputed = monthly_arr_fact(
-        new_staged.join(changed_ids, F.col("account_id").eqNullSafe(F.col("_changed")), "left_semi"),
-        calendar_source=new_staged,
-    ).select(*FACT_COLUMNS, account_bucket("account_id", buckets).alias(BUCKET))
-    kept = (
-        spark.table(table)
-        .join(touched, BUCKET, "left_semi")
-        .join(changed_ids, F.col("account_id").eqNullSafe(F.col("_changed")), "left_anti")
-        .select(*FACT_COLUMNS, BUCKET)
+    own_bucket = account_bucket("account_id", buckets)
+    changed = changed_accounts(records, updates).select(F.col("account_id").cast("int").alias("account_id"))
+    touched = changed.select(own_bucket.alias(BUCKET)).distinct()
+    members = new_staged.withColumn(BUCKET, own_bucket).join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
+    replacement = (
+        monthly_arr_fact(members, calendar_source=new_staged).select(*FACT_COLUMNS, own_bucket.alias(BUCKET)).checkpoint(eager=True)
     )
-    # Materialise before overwriting: the new bucket contents are computed
-    # from the same table they replace.
-    replacement = kept.unionByName(recomputed).checkpoint(eager=True)
-    _overwrite_partitions(replacement, table)
+    if replacement.select(BUCKET).distinct().count() < touched.count():
+        # A bucket that lost all its accounts has no new rows to overwrite it with.
+        write_bucketed_fact(monthly_arr_fact(new_staged).checkpoint(eager=True), table, buckets)
+    else:
+        _overwrite_partitions(replacement, table)
     return spark.table(table).select(*FACT_COLUMNS)

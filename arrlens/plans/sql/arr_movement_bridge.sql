@@ -1,6 +1,6 @@
 -- Monthly ARR bridge: opening, movements, closing.
 with source_records as (select * from subscription_records),
--- include: fact_model
+-- include: arr_by_level_changes
 select date_month,
     sum(previous_month_arr::decimal(18, 4))::double as opening_arr,
     coalesce(sum(arr_change::decimal(18, 4)) filter (where change_category = 'new'), 0)::double as new_arr,

@@ -1,4 +1,4 @@
 -- Records with negative ARR.
 with source_records as (select * from subscription_records),
--- include: fact_model
+-- include: arr_by_level_changes
 select * from typed where arr_usd < 0

@@ -1,6 +1,6 @@
 -- Retention by cohort of first paying month.
 with source_records as (select * from subscription_records),
--- include: fact_model
+-- include: arr_by_level_changes
 , cohorts as (
     select account_id, min(date_month) as cohort_month from known_fact where is_active group by account_id
 ),

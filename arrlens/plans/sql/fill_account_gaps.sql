@@ -1,4 +1,4 @@
 -- Gap-filled account-month series.
 with source_records as (select * from subscription_records),
--- include: fact_model
-select account_id, date_month, monthly_arr::double as monthly_arr, first_active_month from filled
+-- include: arr_by_level_changes
+select account_id, date_month, monthly_arr::double as monthly_arr, first_active_month from series

@@ -1,6 +1,6 @@
 -- Fact rows plus a zero-ARR row for each month without rows, by month.
 with source_records as (select * from subscription_records),
--- include: fact_model
+-- include: arr_by_level_changes
 , cal as (
     select cast(m as date) as date_month
     from (select min(date_month) as lo, max(date_month) as hi from known_fact) b,

@@ -1,6 +1,6 @@
 -- Accounts that started free and later paid.
 with source_records as (select * from subscription_records),
--- include: fact_model
+-- include: arr_by_level_changes
 , firsts as (
     select account_id, min(date_month) as first_month,
            min(date_month) filter (where monthly_arr > 0) as first_paid_month

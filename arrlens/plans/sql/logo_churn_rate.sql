@@ -1,6 +1,6 @@
 -- Monthly logo churn rate.
 with source_records as (select * from subscription_records),
--- include: fact_model
+-- include: arr_by_level_changes
 select date_month,
        count(*) filter (where previous_month_arr > 0) as at_risk_accounts,
        count(*) filter (where change_category = 'churn') as churned_accounts,

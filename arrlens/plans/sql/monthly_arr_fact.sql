@@ -1,4 +1,4 @@
 -- The monthly ARR fact table.
 with source_records as (select * from subscription_records),
--- include: fact_model
+-- include: arr_by_level_changes
 select * from fact

@@ -1,6 +1,6 @@
 -- Twelve-month net and gross revenue retention.
 with source_records as (select * from subscription_records),
--- include: fact_model
+-- include: arr_by_level_changes
 , base as (
     select account_id, (date_month + interval 12 month)::date as date_month, monthly_arr::decimal(18, 4) as base_arr
     from known_fact where is_active

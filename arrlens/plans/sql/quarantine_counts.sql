@@ -1,6 +1,6 @@
 -- Quarantined records per rule, largest first.
 with source_records as (select * from subscription_records),
--- include: fact_model
+-- include: arr_by_level_changes
 , q as (
     select 'assert_valid_subscription_dates' as quarantine_reason from typed where start_date > end_date
     union all

@@ -2,5 +2,5 @@
 with
 -- include: merged_records
 ,
--- include: fact_model
+-- include: arr_by_level_changes
 select * from fact

@@ -1,4 +1,4 @@
 -- Staged subscription periods.
 with source_records as (select * from subscription_records),
--- include: fact_model
+-- include: arr_by_level_changes
 select * from staged

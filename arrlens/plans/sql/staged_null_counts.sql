@@ -1,6 +1,6 @@
 -- Staged rows lacking each required column.
 with source_records as (select * from subscription_records),
--- include: fact_model
+-- include: arr_by_level_changes
 select 'account_id' as column_name, count(*) filter (where account_id is null) as null_rows from staged
 union all select 'subscription_id', count(*) filter (where subscription_id is null) from staged
 union all select 'subscription_quantity', count(*) filter (where subscription_quantity is null) from staged

@@ -1,4 +1,4 @@
 -- Typed records whose start is on or before their end.
 with source_records as (select * from subscription_records),
--- include: fact_model
+-- include: arr_by_level_changes
 select * from typed where start_date <= end_date

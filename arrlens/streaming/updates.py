@@ -1,25 +1,27 @@
 """Streaming jobs over the change feed.
 
-The feed is read with its declared schema from the folder holding it.
-Repeated deliveries of an update are identical rows, so de-duplicating on
-(update_id, received_at) under a watermark on ``received_at`` keeps the
-de-duplication state bounded while dropping every repeat.
-
-Sinks are exactly-once: the file sink commits through its own log, and
-``foreachBatch`` writers overwrite a folder named after the batch id, so a
-batch replayed after a restart replaces its own output instead of adding to
-it.  Every job keeps its progress in a checkpoint folder; restarting with
-the same folders resumes where the last run stopped.
+The feed is read with its declared schema, whether it is one file or a folder
+that gains files.  Updates may arrive in any order.  Repeated deliveries of an
+update are identical, received-at time included, so a batch drops those that
+it repeats itself and those that the sink already has for the same day;
+nothing is dropped for being late.  Jobs that keep the latest change of each
+subscription need no such step.
+
+Every batch writes a folder named after its id, so a batch replayed after a
+stop replaces its own output instead of adding to it.  Progress is kept in a
+checkpoint folder; restarting with the same folders resumes where the last
+run stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from arrlens.operators.arr import monthly_arr_fact
 from arrlens.operators.quality import DEFAULT_AUDIT_RULES, AuditRule
@@ -29,7 +31,7 @@ from arrlens.sources.files import child_names
 from arrlens.sources.schemas import RAW_COLUMNS, SUBSCRIPTION_UPDATE_SCHEMA
 from arrlens.sources.tables import table_path
 
-DEDUP_WATERMARK = "1 day"
+DAY = "received_day"
 
 
 @dataclass(frozen=True)
@@ -42,18 +44,12 @@ class StreamPaths:
 
 def read_update_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change feed of ``data_dir`` as a stream, with its declared schema."""
-    reader = (
-        spark.readStream.schema(SUBSCRIPTION_UPDATE_SCHEMA)
-        .option("pathGlobFilter", table_path("", "subscription_updates").lstrip("/"))
-    )
+    reader = spark.readStream.schema(SUBSCRIPTION_UPDATE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
-
-
-def dedup_updates(updates: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
-    """Each update once: repeats share update_id and received_at."""
-    return updates.withWatermark("received_at", watermark).dropDuplicates(["update_id", "received_at"])
+    # Only as a pattern may the path be a single file as well as a folder.
+    path = table_path(data_dir, "subscription_updates")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def upserts(updates: DataFrame) -> DataFrame:
@@ -95,13 +91,6 @@ def rule_failures(updates: DataFrame, rules: Sequence[AuditRule] = DEFAULT_AUDIT
     return upserts(updates).select(F.explode(reasons).alias("quarantine_reason"), *updates.columns)
 
 
-def updates_per_day(updates: DataFrame) -> DataFrame:
-    """Arrivals per UTC day (tumbling one-day windows on received_at) and change type."""
-    return updates.groupBy(F.window("received_at", "1 day").alias("w"), "change_type").agg(
-        F.count(F.lit(1)).alias("updates")
-    )
-
-
 def winning_change_state(updates: DataFrame) -> DataFrame:
     """Per subscription id, the change with the latest (received_at, update_id).
 
@@ -144,11 +133,33 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
+def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All batch folders under ``root`` (empty with ``schema`` when none exist)."""
+    return _stored_batches(spark, root, schema).select(*schema.names)
+
+
+def _stored_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    parts = StructType([*schema, StructField("batch_id", LongType()), StructField(DAY, DateType())])
     if not any(n.startswith("batch_id=") for n in child_names(spark, root)):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(root).drop("batch_id")
+        return spark.createDataFrame([], parts)
+    return spark.read.schema(parts).option("basePath", root).parquet(root)
+
+
+def append_new(rows: DataFrame, batch_id: int, root: str, keys: Sequence[str] = ("update_id",)) -> None:
+    """Store the batch's rows that neither it nor an earlier batch has already.
+
+    Copies share their day of arrival, so only the stored rows of the days in
+    this batch are read.
+    """
+    stored = _stored_batches(rows.sparkSession, root, rows.drop(DAY).schema)
+    days = [r[0] for r in rows.select(DAY).distinct().collect()]
+    earlier = stored.where((F.col("batch_id") < batch_id) & F.col(DAY).isin(days)).select(*keys)
+    fresh = rows.dropDuplicates(list(keys)).join(earlier, list(keys), "left_anti").select(*rows.columns)
+    fresh.write.mode("overwrite").partitionBy(DAY).parquet(batch_folder(root, batch_id))
+
+
+def arrival_day(updates: DataFrame) -> DataFrame:
+    return updates.withColumn(DAY, F.to_date("received_at"))
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
@@ -166,14 +177,24 @@ def version_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
 # Jobs
 
 
+def _collect_new(spark: SparkSession, data_dir: str, paths: StreamPaths, pick: Callable, keys: Sequence[str] = ("update_id",)) -> DataFrame:
+    """Run the feed to its end, storing what ``pick`` takes of each distinct update."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_new(pick(arrival_day(batch)), batch_id, paths.sink, keys)
+
+    run_to_end(start_batch_writer(read_update_stream(spark, data_dir), paths, write))
+    empty = pick(arrival_day(spark.createDataFrame([], SUBSCRIPTION_UPDATE_SCHEMA)))
+    return _stored_batches(spark, paths.sink, empty.drop(DAY).schema)
+
+
 def stream_dedup_updates(spark: SparkSession, data_dir: str, paths: StreamPaths) -> DataFrame:
-    run_to_end(start_file_sink(dedup_updates(read_update_stream(spark, data_dir)), paths))
-    return spark.read.schema(SUBSCRIPTION_UPDATE_SCHEMA).parquet(paths.sink)
+    return _collect_new(spark, data_dir, paths, lambda updates: updates).select(*SUBSCRIPTION_UPDATE_SCHEMA.names)
 
 
 def stream_late_updates(spark: SparkSession, data_dir: str, paths: StreamPaths) -> DataFrame:
-    run_to_end(start_file_sink(late_updates(dedup_updates(read_update_stream(spark, data_dir))), paths))
-    return spark.read.parquet(paths.sink)
+    found = _collect_new(spark, data_dir, paths, lambda updates: arrival_day(late_updates(updates)))
+    return found.drop("batch_id", DAY)
 
 
 def stream_stage_updates(spark: SparkSession, data_dir: str, paths: StreamPaths) -> DataFrame:
@@ -182,56 +203,29 @@ def stream_stage_updates(spark: SparkSession, data_dir: str, paths: StreamPaths)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        staged_updates(batch).write.mode("overwrite").parquet(batch_folder(staged_root, batch_id))
-        rule_failures(batch).write.mode("overwrite").parquet(batch_folder(quarantine_root, batch_id))
+        append_new(arrival_day(staged_updates(batch)), batch_id, staged_root)
+        append_new(arrival_day(rule_failures(batch)), batch_id, quarantine_root, ("update_id", "quarantine_reason"))
         batch.unpersist()
 
-    stream = dedup_updates(read_update_stream(spark, data_dir))
-    run_to_end(start_batch_writer(stream, paths, write))
+    run_to_end(start_batch_writer(read_update_stream(spark, data_dir), paths, write))
     empty = staged_updates(spark.createDataFrame([], SUBSCRIPTION_UPDATE_SCHEMA))
     return read_batches(spark, staged_root, empty.schema)
 
 
 def stream_quarantine_counts(spark: SparkSession, data_dir: str, paths: StreamPaths) -> DataFrame:
-    """Running count of distinct updates failing each rule, rewritten after each batch.
+    """Distinct updates failing each rule, counted over all that the sink has so far."""
 
-    The aggregate has one row per rule, so complete mode rewrites a handful
-    of rows per batch.
-    """
-    counts = (
-        rule_failures(dedup_updates(read_update_stream(spark, data_dir)))
-        .groupBy("quarantine_reason")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
+    def failures(updates: DataFrame) -> DataFrame:
+        return rule_failures(updates).select("quarantine_reason", "update_id", DAY)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{paths.sink}/v={batch_id}")
-
-    run_to_end(start_batch_writer(counts, paths, write, output_mode="complete"))
-    latest = latest_version(spark, paths.sink)
-    if latest is None:
-        return spark.createDataFrame([], "quarantine_reason string, records bigint")
-    return spark.read.parquet(latest)
+    failed = _collect_new(spark, data_dir, paths, failures, ("update_id", "quarantine_reason"))
+    return failed.groupBy("quarantine_reason").agg(F.count(F.lit(1)).alias("records"))
 
 
 def stream_updates_per_day(spark: SparkSession, data_dir: str, paths: StreamPaths) -> DataFrame:
-    """Distinct updates per received day and change type.
-
-    State holds one row per day and change type; complete mode rewrites that
-    small table after each batch, so the day still open is reported too.
-    """
-    per_day = updates_per_day(dedup_updates(read_update_stream(spark, data_dir)))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            F.to_date(F.col("w.start")).alias("received_day"), "change_type", "updates"
-        ).write.mode("overwrite").parquet(f"{paths.sink}/v={batch_id}")
-
-    run_to_end(start_batch_writer(per_day, paths, write, output_mode="complete"))
-    latest = latest_version(spark, paths.sink)
-    if latest is None:
-        return spark.createDataFrame([], "received_day date, change_type string, updates bigint")
-    return spark.read.parquet(latest)
+    """Distinct updates per received day and change type, over all that the sink has so far."""
+    seen = _collect_new(spark, data_dir, paths, lambda updates: updates.select("update_id", "change_type", DAY))
+    return seen.groupBy(DAY, "change_type").agg(F.count(F.lit(1)).alias("updates"))
 
 
 def stream_late_update_windows(
@@ -272,7 +266,7 @@ def stream_subscription_state(spark: SparkSession, data_dir: str, paths: StreamP
     ids are removed, other touched ids replaced.  A replayed batch rebuilds
     its own version from the same predecessor.
     """
-    state = winning_change_state(dedup_updates(read_update_stream(spark, data_dir)))
+    state = winning_change_state(read_update_stream(spark, data_dir))
     columns = [
         "subscription_id", "update_id", "received_at", "change_type",
         *[c for c in RAW_COLUMNS if c != "subscription_id"],
@@ -301,7 +295,7 @@ def stream_monthly_arr_fact(
     batch the versioned winners table is updated, the records are re-merged
     with it and the fact table is rebuilt into ``<sink>/fact/v=<batch_id>``.
     """
-    state = winning_change_state(dedup_updates(read_update_stream(spark, data_dir)))
+    state = winning_change_state(read_update_stream(spark, data_dir))
     winners_root, fact_root = f"{paths.sink}/winners", f"{paths.sink}/fact"
 
     def write(batch: DataFrame, batch_id: int) -> None:
