@@ -79,24 +79,46 @@ def train(
     The same input gives the same model.
     """
     data, bounds = text_bytes(pa.array(texts, pa.string()))
-    found = split_sentences(data, bounds)
     wanted = np.array(labels, dtype=float)
-    pairs = np.unique(np.stack([found.feature, found.row[found.sentence].astype(np.uint64)]), axis=1)
-    features, first, times = np.unique(pairs[0], return_index=True, return_counts=True)
-    toxic = np.add.reduceat(wanted[pairs[1].astype(np.int64)], first) if len(first) else np.zeros(0)
+
+    def pieces() -> Iterator[tuple[int, Sentences]]:
+        for a, b in row_blocks(bounds, BLOCK_BYTES):
+            yield a, split_sentences(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a])
+
+    # The features of each text, once each, and whether the text is toxic.
+    features, toxic = [np.zeros(0, np.uint64)], [np.zeros(0)]
+    for first, found in pieces():
+        row = found.row[found.sentence]
+        order = np.lexsort((found.feature, row))
+        feature, row = found.feature[order], row[order]
+        new = np.ones(len(row), dtype=bool)
+        new[1:] = (feature[1:] != feature[:-1]) | (row[1:] != row[:-1])
+        features.append(feature[new])
+        toxic.append(wanted[first + row[new]])
+    feature = np.concatenate(features)
+    order = np.argsort(feature)
+    features, starts, times = np.unique(feature[order], return_index=True, return_counts=True)
+    toxic = np.add.reduceat(np.concatenate(toxic)[order], starts) if len(starts) else np.zeros(0)
     often = (toxic + 0.5) / (wanted.sum() + 1) / ((times - toxic + 0.5) / ((1 - wanted).sum() + 1))
     features = np.append(features[(times >= seen) & (often >= telling)], np.uint64(2**64 - 1))
-    place = np.minimum(np.searchsorted(features, found.feature), len(features) - 1)
-    known = features[place] == found.feature
-    place, sentence = place[known], found.sentence[known]
+
+    places, sentences, rows, count = [], [], [], 0
+    for first, found in pieces():
+        place = np.minimum(np.searchsorted(features, found.feature), len(features) - 1)
+        known = features[place] == found.feature
+        places.append(place[known])
+        sentences.append(found.sentence[known] + count)
+        rows.append(first + found.row)
+        count += len(found.starts)
+    place, sentence, row = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (places, sentences, rows))
     values = np.zeros(len(features) + 1)
     values[-1] = -6.0
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, rounds + 1):
-        odds = np.bincount(sentence, values[place], len(found.starts)) + values[-1]
+        odds = np.bincount(sentence, values[place], count) + values[-1]
         scores = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
-        joint = np.clip(noisy_or(scores, found.row, len(texts)), 1e-9, 1 - 1e-9)
-        slope = np.where(wanted == 1, -(1 - joint) / joint, 1.0)[found.row] * scores / len(texts)
+        joint = np.clip(noisy_or(scores, row, len(texts)), 1e-9, 1 - 1e-9)
+        slope = np.where(wanted == 1, -(1 - joint) / joint, 1.0)[row] * scores / len(texts)
         slopes = np.append(np.bincount(place, slope[sentence], len(features)), slope.sum())
         slopes[:-1] += decay * values[:-1]
         mean += 0.1 * (slopes - mean)
