@@ -120,22 +120,23 @@ class QualityModel:
     def line_odds(self, features: np.ndarray) -> np.ndarray:
         return np.clip((features - self.mean) / self.spread, -8, 8) @ self.weights[:-1] + self.weights[-1]
 
-    def raw(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def raw(self, features: np.ndarray, lines: np.ndarray, size: np.ndarray) -> np.ndarray:
         """Log-odds of the mean probability of a text's lines, weighted by length."""
-        features, lines, size = line_features(data, bounds)
         good, _, _ = marginals(self.line_odds(features), lines, self.bonds)
         weight = size + 1
         share = np.add.reduceat(good * weight, lines[:-1]) / np.add.reduceat(weight, lines[:-1])
         return np.log((share + 1e-4) / (1 - share + 1e-4))
 
     def scores(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.slope * self.raw(data, bounds) + self.start)))
+        return 1 / (1 + np.exp(-(self.slope * self.raw(*line_features(data, bounds)) + self.start)))
 
 
 def train(texts: list[str], labels: list[int], rounds: int = 200, rate: float = 0.05, decay: float = 1e-3) -> QualityModel:
     """Fit the field to documents whose lines all have the document's label, then the score to the labels."""
     data, bounds = text_bytes(pa.array(texts, pa.string()))
-    features, lines, _ = line_features(data, bounds)
+    parts = [line_features(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a]) for a, b in row_blocks(bounds, BLOCK_BYTES)]
+    features, size = (np.concatenate([p[i] for p in parts]) for i in (0, 2))
+    lines = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[1]) for p in parts]))])
     wanted = np.array(labels, dtype=float)
     label = np.repeat(wanted, np.diff(lines))
     model = QualityModel(features.mean(axis=0), features.std(axis=0) + 1e-6, np.zeros(features.shape[1] + 1), np.zeros((2, 2)))
@@ -154,7 +155,7 @@ def train(texts: list[str], labels: list[int], rounds: int = 200, rate: float =
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)
             v -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    raw = model.raw(data, bounds)
+    raw = model.raw(features, lines, size)
     for _ in range(2000):
         off = 1 / (1 + np.exp(-(model.slope * raw + model.start))) - wanted
         model.slope -= 0.05 * float((off * raw).mean())
