@@ -67,7 +67,7 @@ def line_features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
             np.log1p(words), size / many / 10, np.diff(short[at]) / many, np.diff(odd[at]) / many, np.diff(again[at]) / many, repeated,
         ],
         axis=1,
-    )
+    )
     before, after = np.zeros((len(own), own.shape[1] + 1)), np.zeros((len(own), own.shape[1] + 1))
     inner = row[1:] == row[:-1]
     before[1:][inner, :-1], after[:-1][inner, :-1] = own[:-1][inner], own[1:][inner]

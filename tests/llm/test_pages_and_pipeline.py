@@ -47,7 +47,7 @@ def test_each_stage_does_its_part(spark, sf0001):
     added = [
         (10_001, "123 456", None), (10_002, prose(200), None), (10_003, None, "en"), (10_004, prose(80) + " " + item, "en"),
         (10_005, prose(80) + " " + shared, "en"), (10_006, prose(90) + " " + shared, "en"),
-    ]
+    ]
     added.append((10_007, added[1][1], None))
     rows = spark.createDataFrame([(*a, None, 0) for a in added], documents.schema)
     kept = {}
