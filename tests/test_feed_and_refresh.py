@@ -91,14 +91,14 @@ def test_one_account_over_five_years(spark):
         (12, d(2022, 9, 9), d(2023, 9, 8), 2440.2), (1, d(2023, 9, 8), d(2022, 9, 9), 7520.2),
         (5, d(2023, 9, 9), d(2024, 11, 3), 3780.0), (5, d(2024, 11, 4), d(2025, 11, 3), 3780.0),
         (5, d(2025, 12, 9), d(2026, 12, 8), 3780.0), (2, d(2025, 12, 9), d(2026, 3, 8), 1e-9),
-    ]
+    ]
     rows = [period(1, f"{g}-{i}", *group[1:]) for g, group in enumerate(groups) for i in range(group[0])]
     fact = monthly_arr_fact(stage_subscriptions(spark.createDataFrame(rows, RAW_SUBSCRIPTION_SCHEMA)))
     got = [(r.date_month, r.monthly_arr, r.change_category, r.arr_change) for r in fact.orderBy("date_month").collect()]
     runs = [
         (12, 2440.2, "new", 2440.2), (12, 29282.4, "upgrade", 26842.2), (26, 18900.0, "downgrade", -10382.4),
         (1, 0.0, "churn", -18900.0), (12, 18900.0, "reactivation", 18900.0),
-    ]
+    ]
     want = [(arr, *((label, change) if i == 0 else ("no_change", 0.0))) for count, arr, label, change in runs for i in range(count)]
     assert len(got) == 63 and [g[1:] for g in got] == want
     assert (got[0][0], got[-1][0]) == (d(2021, 9, 1), d(2026, 11, 1))
