@@ -1,28 +1,26 @@
 """Renewal chains: connected components of subscription periods.
 
 Period Q renews period P when they share account and product line and Q
-starts the day after P ends.  Chains are the connected components of that
-relation.  Linking every period ending on day d-1 to every period starting
-on day d would emit all pairs at a busy boundary, so the graph is built
-bipartite instead: a boundary day with both an ending and a starting period
-becomes a node, and each period links to at most two boundary nodes.
-
-Components are found by min-label propagation on DataFrames: every period
-starts with its own (start_date, end_date) as label -- unique, since periods
-are distinct -- boundary nodes take the least label of their periods, and
-periods the least label of their boundaries and of their label's own label
-(pointer jumping), until no label changes.  Each
-round is two grouped joins keyed by (account, product line, date), so a
-large account spreads over many tasks; labels are checkpointed every round
-to cut lineage.
+starts the day after P ends.  A day on which one period takes over from
+another is a handover; chains are joined at handovers and nowhere else.
+
+The graph has handover days as nodes, not periods: a period that begins and
+ends in a handover links two of them.  An account and product line has at
+most one node per calendar day however many periods it has, so a small
+union-find settles it in memory that the calendar bounds.  It runs twice:
+over the links as they lie, spread over all tasks, which leaves one row per
+day and task; then over those rows, brought together by account and product.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrlens.sources.catalog import ensure_checkpoint_dir
+from arrlens.sources.catalog import stored
 
 GROUP = ["account_id", "product_line"]
 PERIOD = GROUP + ["start_date", "end_date"]
@@ -37,84 +35,80 @@ def distinct_periods(staged: DataFrame) -> DataFrame:
     )
 
 
-def _day_after(c: str) -> F.Column:
-    return F.when(F.col(c) < F.lit("9999-12-31").cast("date"), F.date_add(F.col(c), 1))
-
-
-def renewal_links(periods: DataFrame) -> DataFrame:
-    """(period, boundary day) pairs through boundaries that both end and start a period."""
-    ends = periods.select(*GROUP, _day_after("end_date").alias("day")).where(F.col("day").isNotNull()).distinct()
-    starts = periods.select(*GROUP, F.col("start_date").alias("day")).distinct()
-    boundaries = ends.join(starts, GROUP + ["day"])
-    via_start = periods.join(
-        boundaries.withColumnRenamed("day", "start_date"), GROUP + ["start_date"]
-    ).select(*PERIOD, F.col("start_date").alias("day"))
-    via_end = periods.withColumn("day", _day_after("end_date")).join(boundaries, GROUP + ["day"]).select(*PERIOD, "day")
-    return via_start.unionByName(via_end)
-
-
-def chain_labels(periods: DataFrame, links: DataFrame) -> DataFrame:
-    """Each period with the least (start_date, end_date) of its component."""
-    spark = periods.sparkSession
-    ensure_checkpoint_dir(spark)
-    labels = periods.select(*PERIOD, F.struct("start_date", "end_date").alias("label")).checkpoint(eager=True)
-    links = links.checkpoint(eager=True)
-    while True:
-        boundary_labels = links.join(labels, PERIOD).groupBy(*GROUP, "day").agg(F.min("label").alias("b_label"))
-        offered = links.join(boundary_labels, GROUP + ["day"]).groupBy(*PERIOD).agg(
-            F.min("b_label").alias("offer")
-        )
-        updated = labels.join(offered, PERIOD, "left").select(
-            *PERIOD,
-            F.when(F.col("offer").isNotNull() & (F.col("offer") < F.col("label")), F.col("offer"))
-            .otherwise(F.col("label"))
-            .alias("label"),
-            (F.col("offer").isNotNull() & (F.col("offer") < F.col("label"))).alias("_moved"),
-        )
-        # Pointer jumping: a label is itself a period of the same group, so a
-        # period may also take its label's label; this halves the remaining
-        # distance each round instead of advancing one link.
-        via = updated.select(
-            F.col("account_id").alias("_la"),
-            F.col("product_line").alias("_lp"),
-            F.col("start_date").alias("_ls"),
-            F.col("end_date").alias("_le"),
-            F.col("label").alias("_jump"),
-        )
-        jumped = (
-            updated.join(
-                via,
-                (F.col("account_id") == F.col("_la"))
-                & (F.col("product_line") == F.col("_lp"))
-                & (F.col("label.start_date") == F.col("_ls"))
-                & (F.col("label.end_date") == F.col("_le")),
-                "left",
-            )
-            .select(
-                *PERIOD,
-                F.when(F.col("_jump").isNotNull() & (F.col("_jump") < F.col("label")), F.col("_jump"))
-                .otherwise(F.col("label"))
-                .alias("label"),
-                (F.col("_moved") | (F.col("_jump").isNotNull() & (F.col("_jump") < F.col("label")))).alias("_moved"),
-            )
-            .checkpoint(eager=True)
+def with_handovers(periods: DataFrame) -> DataFrame:
+    """Periods with the handover they begin in (``taken``) and end in (``given``), null if none."""
+    next_day = F.when(F.col("end_date") < F.lit("9999-12-31").cast("date"), F.date_add("end_date", 1))
+    periods = periods.withColumn("next_day", next_day)
+    side = F.explode(
+        F.array(
+            F.struct(F.col("start_date").alias("day"), F.lit(True).alias("starts")),
+            F.struct(F.col("next_day").alias("day"), F.lit(False).alias("starts")),
         )
-        moved = jumped.where(F.col("_moved")).limit(1).count()
-        labels = jumped.drop("_moved")
-        if moved == 0:
-            return labels
+    )
+    days = (
+        periods.select(*GROUP, side.alias("side"))
+        .groupBy(*GROUP, F.col("side.day").alias("day"))
+        .agg(F.bool_or("side.starts").alias("starts"), F.bool_and("side.starts").alias("only_starts"))
+        .where("day IS NOT NULL AND starts AND NOT only_starts")
+    )
+    taken = days.select(*GROUP, F.col("day").alias("start_date"), F.col("day").alias("taken"))
+    given = days.select(*GROUP, F.col("day").alias("next_day"), F.col("day").alias("given"))
+    return periods.join(taken, [*GROUP, "start_date"], "left").join(given, [*GROUP, "next_day"], "left").drop("next_day")
+
+
+def _joined_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every linked day with the earliest day it is joined to; rows come sorted by group."""
+    group, parent = None, {}
+
+    def root(day):
+        while parent[day] != day:
+            parent[day] = parent[parent[day]]
+            day = parent[day]
+        return day
+
+    def settled():
+        return [(*group, day, root(day)) for day in parent]
+
+    for batch in batches:
+        done = []
+        for account, product, day, other in batch.itertuples(index=False, name=None):
+            if (account, product) != group:
+                done += settled() if group else []
+                group, parent = (account, product), {}
+            a, b = root(parent.setdefault(day, day)), root(parent.setdefault(other, other))
+            parent[max(a, b)] = min(a, b)
+        yield pd.DataFrame(done, columns=[*GROUP, "day", "first_day"])
+    if group:
+        yield pd.DataFrame(settled(), columns=[*GROUP, "day", "first_day"])
+
+
+def joined_handovers(links: DataFrame) -> DataFrame:
+    """(group, day, first_day) for each handover that ``links`` joins to others."""
+    schema = "account_id int, product_line string, day date, first_day date"
+    partly = links.sortWithinPartitions(*GROUP).mapInPandas(_joined_days, schema)
+    return partly.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInPandas(_joined_days, schema)
 
 
 def renewal_chains(staged: DataFrame) -> DataFrame:
     """One row per distinct period with its chain's first start, last end and size."""
-    periods = distinct_periods(staged)
-    labels = chain_labels(periods, renewal_links(periods))
-    chains = labels.groupBy(*GROUP, "label").agg(
-        F.max("end_date").alias("chain_end"), F.count(F.lit(1)).alias("chain_periods")
+    periods = stored(with_handovers(distinct_periods(staged)), "renewal-periods")
+    periods = periods.withColumn("day", F.coalesce("taken", "given"))
+    joined = joined_handovers(periods.where("taken < given").select(*GROUP, "taken", "given"))
+
+    totals = [F.min("chain_start").alias("chain_start"), F.max("chain_end").alias("chain_end"), F.sum("chain_periods").alias("chain_periods")]
+    days = (
+        periods.where("day IS NOT NULL")
+        .groupBy(*GROUP, "day")
+        .agg(F.min("start_date").alias("chain_start"), F.max("end_date").alias("chain_end"), F.count("*").alias("chain_periods"))
+        .join(joined, [*GROUP, "day"], "left")
+        .withColumn("first_day", F.coalesce("first_day", "day"))
     )
-    return labels.join(chains, GROUP + ["label"]).select(
+    chains = days.groupBy(*GROUP, "first_day").agg(*totals)
+    # Joined by day, so that the periods of one long chain meet in many tasks.
+    chain_of_day = days.select(*GROUP, "day", "first_day").join(chains, [*GROUP, "first_day"]).drop("first_day")
+    return periods.join(chain_of_day, [*GROUP, "day"], "left").select(
         *PERIOD,
-        F.col("label.start_date").alias("chain_start"),
-        "chain_end",
-        "chain_periods",
+        F.coalesce("chain_start", "start_date").alias("chain_start"),
+        F.coalesce("chain_end", "end_date").alias("chain_end"),
+        F.coalesce("chain_periods", F.lit(1)).cast("long").alias("chain_periods"),
     )

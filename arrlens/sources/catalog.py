@@ -3,7 +3,7 @@
 Views expose staged and quarantined records by name without storing them;
 tables store the fact table and the audit trail.  Jobs that need scratch or
 checkpoint space take it from ``spark.checkpoint.dir`` so that on a cluster
-everything lands on shared storage.
+everything lands on shared storage; published tables live in the warehouse.
 """
 
 from __future__ import annotations
@@ -41,6 +41,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/arrlens/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write to the shared work folder and read back, so that later steps do not compute it again."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable by pointing it at the work root."""
     if not spark.sparkContext.getCheckpointDir():
@@ -51,13 +58,15 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     """Create the database if it is missing.
 
     When no location is given and the catalog has no such database yet, the
-    database is placed in a folder of its own under the work root, so that a
-    new session never collides with files an earlier session left behind.
+    database is placed in a folder of its own in the warehouse, so that clearing
+    the work folder loses no published table and a session whose catalog forgets
+    its databases never collides with files an earlier session left behind.
     """
     if spark.catalog.databaseExists(database):
         return
     if location is None:
-        location = f"{work_root(spark)}/arrlens/warehouse/{uuid.uuid4().hex}/{database}.db"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        location = f"{warehouse}/{database}-{uuid.uuid4().hex}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
@@ -111,6 +120,7 @@ __all__ = [
     "qualified",
     "read_audit_tables",
     "read_published",
+    "stored",
     "store_failures",
     "work_root",
 ]
