@@ -115,53 +115,76 @@ def check_failing_rows(df: DataFrame, check: Check) -> DataFrame:
     raise ValueError(f"unknown check kind {kind!r} in check {check.check_name}")
 
 
-def _keyed_failure_count(df: DataFrame, check: Check) -> DataFrame:
-    """One row (check_id, failures) for a grouped check: the number of offending keys."""
-    return check_failing_rows(df, check).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(check.check_id).cast("long").alias("check_id"), "failures"
-    )
+def _violations(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """(check_id, key, rows) of every check of one table, from one pass over it.
 
+    A row-level check has the null key.  A grouped check has one key for each
+    repeated or unknown value, as text.  Rows are counted per task before they
+    are shuffled, so a value that half of the table shares is one row from each.
+    """
+    marks = []
+    for c in checks:
+        key = F.array(*(F.col(name).cast("string") for name in c.columns))
+        if c.check_kind in ROW_KINDS:
+            counts, key = _row_failure(c), F.lit(None).cast("array<string>")
+        elif c.check_kind == "accepted_values":
+            counts = F.col(c.columns[0]).isNotNull() & ~F.col(c.columns[0]).isin(list(c.accepted_values or ()))
+        elif c.check_kind == "unique":
+            counts = F.col(c.columns[0]).isNotNull()
+        elif c.check_kind == "unique_combination":
+            counts = F.lit(True)
+        else:
+            raise ValueError(f"unknown check kind {c.check_kind!r} in check {c.check_name}")
+        marks.append(F.when(counts, F.struct(F.lit(c.check_id).cast("long").alias("check_id"), key.alias("key"))))
+    keyed = df.select(F.explode(F.array_compact(F.array(*marks))).alias("mark")).groupBy("mark.check_id", "mark.key").agg(
+        F.count("*").alias("rows")
+    )
+    once_is_fine = [c.check_id for c in checks if c.check_kind in ("unique", "unique_combination")]
+    return keyed.where(~F.col("check_id").isin(once_is_fine) | (F.col("rows") > 1))
 
-def failure_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """(check_id, failures) for every check.
 
-    Row-level checks of a table share one aggregate pass; each grouped check
-    is one aggregation.
-    """
+def violations(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """(check_id, key, rows) of every check; each table is passed over once."""
     by_table: dict[str, list[Check]] = defaultdict(list)
     for c in checks:
         if c.target_table not in tables:
             raise KeyError(f"check {c.check_name} targets unknown table {c.target_table!r}")
         by_table[c.target_table].append(c)
+    return reduce(DataFrame.unionByName, (_violations(tables[name], group) for name, group in by_table.items()))
 
-    parts: list[DataFrame] = []
-    for name, table_checks in by_table.items():
-        df = tables[name]
-        row_checks = [c for c in table_checks if c.check_kind in ROW_KINDS]
-        if row_checks:
-            fused = df.agg(
-                *[F.count_if(_row_failure(c)).alias(f"c{c.check_id}") for c in row_checks]
-            )
-            pairs = ", ".join(f"{c.check_id}L, `c{c.check_id}`" for c in row_checks)
-            parts.append(
-                fused.select(F.expr(f"stack({len(row_checks)}, {pairs})").alias("check_id", "failures"))
-            )
-        for c in table_checks:
-            if c.check_kind not in ROW_KINDS:
-                parts.append(_keyed_failure_count(df, c))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+
+def repeated_or_unknown(found: DataFrame, table: DataFrame, check: Check) -> DataFrame:
+    """A grouped check's own rows among ``found`` violations, in the shape ``check_failing_rows`` gives."""
+    names = {"unique": ["unique_field"], "accepted_values": ["value_field"]}.get(check.check_kind, check.columns)
+    keys = [
+        F.col("key")[i].cast(table.schema[column].dataType).alias(name)
+        for i, (column, name) in enumerate(zip(check.columns, names))
+    ]
+    return found.where(F.col("check_id") == check.check_id).select(*keys, F.col("rows").alias("n_records"))
+
+
+def failing_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Rows failing any of these row-level checks, with the ids of those they fail, from one pass."""
+    failed = F.array_compact(F.array(*(F.when(_row_failure(c), F.lit(c.check_id).cast("long")) for c in checks)))
+    return table.withColumn("failed_checks", failed).where(F.size("failed_checks") > 0)
 
 
 def run_checks(tables: Mapping[str, DataFrame], check_suite: DataFrame) -> DataFrame:
-    """One row per check: id, name, table, severity, failures and status.
+    """One row per check: id, name, table, severity, failures and status."""
+    return check_report(violations(tables, load_checks(check_suite)), check_suite)
+
+
+def check_report(found: DataFrame, check_suite: DataFrame) -> DataFrame:
+    """The report on ``found`` violations; a grouped check fails once per key.
 
     Status is ``pass`` with no failures, else the check's severity, so a
     ``warn`` check never blocks publishing and an ``error`` check does.
     """
-    counts = failure_counts(tables, load_checks(check_suite))
+    counts = found.groupBy("check_id").agg(F.sum(F.when(F.col("key").isNull(), F.col("rows")).otherwise(1)).alias("failures"))
     return (
         check_suite.select("check_id", "check_name", "target_table", "severity")
-        .join(counts, "check_id")
+        .join(counts, "check_id", "left")
+        .fillna(0, ["failures"])
         .select(
             "check_id",
             "check_name",

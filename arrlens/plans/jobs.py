@@ -16,7 +16,7 @@ from arrlens.operators.checks import revenue_check_tables, run_checks
 from arrlens.plans import publishing, refresh
 from arrlens.sources import csv_files
 from arrlens.streaming import updates as updates_stream
-from arrlens.sources.catalog import new_work_dir
+from arrlens.sources.catalog import new_work_dir, stored
 from arrlens.sources.tables import (
     read_check_suite,
     read_subscription_files,
@@ -262,15 +262,10 @@ def approx_distinct_subscription_ids(spark: SparkSession, data_dir: str) -> Data
 
 
 def run_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = revenue_check_tables(_raw(spark, data_dir))
+    tables = revenue_check_tables(_raw(spark, data_dir), materialize=lambda df: stored(df, "account-months"))
     return run_checks(tables, read_check_suite(spark, data_dir))
 
 
-# -- change feed -----------------------------------------------------------
-
-
-
-
 # -- publishing jobs -------------------------------------------------------
 
 
