@@ -63,15 +63,17 @@ def revenue_check_tables(
     raw: DataFrame,
     include_end_month: bool = False,
     materialize: Callable[[DataFrame], DataFrame] | None = None,
+    staged: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The six tables the revenue suite targets, all built from the raw records.
 
+    ``staged`` is given where rows were taken out of the staged records.
     Staged rows with a null account form one account of their own here.
     ``materialize`` (for example ``DataFrame.checkpoint``) is applied to the
     account-month series that both the account-month and the fact table are
     projected from, so a job running many checks computes it once.
     """
-    staged = stage_subscriptions(raw)
+    staged = stage_subscriptions(raw) if staged is None else staged
     series = account_series(staged, include_end_month)
     if materialize is not None:
         series = materialize(series)
@@ -174,6 +176,28 @@ def run_checks(tables: Mapping[str, DataFrame], check_suite: DataFrame) -> DataF
     return check_report(violations(tables, load_checks(check_suite)), check_suite)
 
 
+def with_failed_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Every row with the names of the checks it fails, repeated values included.
+
+    Only the values that do repeat are joined to the rows.
+    """
+    failed = []
+    for c in checks:
+        if c.check_kind in ROW_KINDS:
+            fails = _row_failure(c)
+        elif c.check_kind == "accepted_values":
+            fails = F.col(c.columns[0]).isNotNull() & ~F.col(c.columns[0]).isin(list(c.accepted_values or ()))
+        elif c.check_kind == "unique":
+            column, mark = c.columns[0], f"repeated_{c.check_id}"
+            repeated = check_unique(rows, column).select(F.col("unique_field").alias(column), F.lit(True).alias(mark))
+            rows, fails = rows.join(repeated, column, "left"), F.col(mark)
+        else:
+            raise ValueError(f"check {c.check_name} of kind {c.check_kind!r} does not single out rows")
+        failed.append(F.when(fails, F.lit(c.check_name)))
+    marks = [f"repeated_{c.check_id}" for c in checks if c.check_kind == "unique"]
+    return rows.withColumn("failed_checks", F.array_compact(F.array(*failed))).drop(*marks)
+
+
 def check_report(found: DataFrame, check_suite: DataFrame) -> DataFrame:
     """The report on ``found`` violations; a grouped check fails once per key.
 

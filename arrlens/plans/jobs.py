@@ -11,12 +11,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrlens.operators import analytics, arr, calendar, chains, models, profiling, quality, reports, staging
+from arrlens.operators import analytics, arr, calendar, chains, history, models, profiling, quality, reports, staging
 from arrlens.operators.checks import revenue_check_tables, run_checks
 from arrlens.plans import publishing, refresh
 from arrlens.sources import csv_files
 from arrlens.streaming import updates as updates_stream
 from arrlens.sources.catalog import new_work_dir, stored
+from arrlens.sources.schemas import RAW_COLUMNS
 from arrlens.sources.tables import (
     read_check_suite,
     read_subscription_files,
@@ -186,6 +187,10 @@ def net_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.net_revenue_retention(_known_fact(spark, data_dir))
 
 
+def renewal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.renewal_rates(_staged(spark, data_dir), CAPTURED)
+
+
 def top_accounts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.top_accounts_by_month(_known_fact(spark, data_dir))
 
@@ -307,6 +312,23 @@ def read_subscription_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.read_subscription_csv(spark, out)
 
 
+def subscription_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publishing.publish_history(_raw(spark, data_dir), read_subscription_updates(spark, data_dir))
+
+
+def arr_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.arr_restatements(_raw(spark, data_dir), read_subscription_updates(spark, data_dir))
+
+
+def publish_clean_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table of records, CSV exports and change feed, in a database of its own."""
+    exports = read_subscription_csv(spark, data_dir).select(*RAW_COLUMNS)
+    records = _raw(spark, data_dir).select(*RAW_COLUMNS).unionByName(exports)
+    return publishing.publish_clean_revenue(
+        records, read_subscription_updates(spark, data_dir), read_check_suite(spark, data_dir), "clean_revenue", "clean_revenue_audit"
+    )
+
+
 # -- streaming jobs over the change feed -------------------------------------
 
 
