@@ -29,6 +29,7 @@ from arrlens.sources.tables import (
 #: Day at whose end the records were captured; later months are contracts, not observations.
 CAPTURED = date(2026, 6, 30)
 REFRESH_DATABASE = "revenue_refresh"
+STREAM_DATABASE = "revenue_stream"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,7 +368,7 @@ def stream_subscription_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_arr_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates_stream.stream_monthly_arr_fact(
-        spark, _raw(spark, data_dir), data_dir, _stream_paths(spark, "stream-fact")
+        spark, _raw(spark, data_dir), data_dir, _stream_paths(spark, "stream-fact"), STREAM_DATABASE
     )
 
 

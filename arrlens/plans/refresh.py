@@ -21,6 +21,7 @@ from arrlens.sources.catalog import ensure_checkpoint_dir, ensure_database, qual
 from arrlens.sources.schemas import FACT_COLUMNS
 
 BUCKET = "account_bucket"
+FACT_TABLE = "fct_monthly_arr"
 
 
 def account_bucket(column: str = "account_id", buckets: int = 64) -> F.Column:
@@ -42,7 +43,7 @@ def write_bucketed_fact(fact: DataFrame, table: str, buckets: int) -> None:
     )
 
 
-def store_fact(records: DataFrame, database: str, table_name: str = "fct_monthly_arr", buckets: int = 64) -> None:
+def store_fact(records: DataFrame, database: str, table_name: str = FACT_TABLE, buckets: int = 64) -> None:
     """Build the bucketed fact table from the records, replacing what is stored."""
     ensure_database(records.sparkSession, database)
     write_bucketed_fact(monthly_arr_fact(stage_subscriptions(records)), qualified(database, table_name), buckets)
@@ -67,7 +68,7 @@ def refresh_changed_accounts(
     records: DataFrame,
     updates: DataFrame,
     database: str,
-    table_name: str = "fct_monthly_arr",
+    table_name: str = FACT_TABLE,
     buckets: int = 64,
 ) -> DataFrame:
     """Bring the stored fact table (built from ``records``) up to date with ``updates``.
@@ -76,15 +77,25 @@ def refresh_changed_accounts(
     Returns the stored table's fact columns, equal to a full rebuild over the
     merged records.
     """
-    spark = records.sparkSession
-    ensure_database(spark, database)
-    ensure_checkpoint_dir(spark)
-    table = qualified(database, table_name)
-    old_staged = stage_subscriptions(records)
-    if not spark.catalog.tableExists(f"{database}.{table_name}"):
+    if not records.sparkSession.catalog.tableExists(f"{database}.{table_name}"):
         store_fact(records, database, table_name, buckets)
+    merged = merge_subscription_updates(records, updates)
+    return refresh_accounts(records, merged, changed_accounts(records, updates), database, table_name, buckets)
 
-    new_staged = stage_subscriptions(merge_subscription_updates(records, updates))
+
+def refresh_accounts(
+    old_records: DataFrame,
+    new_records: DataFrame,
+    accounts: DataFrame,
+    database: str,
+    table_name: str = FACT_TABLE,
+    buckets: int = 64,
+) -> DataFrame:
+    """Bring the fact table stored from ``old_records`` to ``new_records``, which differ only in ``accounts``."""
+    spark = new_records.sparkSession
+    ensure_checkpoint_dir(spark)
+    table = qualified(database, table_name)
+    old_staged, new_staged = stage_subscriptions(old_records), stage_subscriptions(new_records)
     if _calendar_end(old_staged) != _calendar_end(new_staged):
         rebuilt = monthly_arr_fact(new_staged).checkpoint(eager=True)
         write_bucketed_fact(rebuilt, table, buckets)
@@ -92,7 +103,7 @@ def refresh_changed_accounts(
 
     # Bucket on the fact's 32-bit account id: a hash depends on the value's type.
     own_bucket = account_bucket("account_id", buckets)
-    changed = changed_accounts(records, updates).select(F.col("account_id").cast("int").alias("account_id"))
+    changed = accounts.select(F.col("account_id").cast("int").alias("account_id"))
     touched = changed.select(own_bucket.alias(BUCKET)).distinct()
     members = new_staged.withColumn(BUCKET, own_bucket).join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
     replacement = (

@@ -22,3 +22,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [str(s.getPath().getName()) for s in fs.listStatus(jpath)]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job wrote itself."""
+    jpath, fs = _fs(spark, path)
+    fs.delete(jpath, True)

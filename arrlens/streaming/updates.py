@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from arrlens.operators.arr import monthly_arr_fact
+from arrlens.operators.changes import changed_accounts, merge_subscription_updates
 from arrlens.operators.quality import DEFAULT_AUDIT_RULES, AuditRule
 from arrlens.functions.columns import normalized_arr
-from arrlens.operators.staging import stage_subscriptions, staging_condition
+from arrlens.operators.staging import staging_condition
+from arrlens.plans.refresh import FACT_TABLE, refresh_accounts, store_fact
 from arrlens.sources.files import child_names
-from arrlens.sources.schemas import RAW_COLUMNS, SUBSCRIPTION_UPDATE_SCHEMA
+from arrlens.sources.schemas import FACT_COLUMNS, RAW_COLUMNS, SUBSCRIPTION_UPDATE_SCHEMA
 from arrlens.sources.tables import table_path
+from arrlens.streaming.state import ChangeState
 
 DAY = "received_day"
 
@@ -91,19 +93,6 @@ def rule_failures(updates: DataFrame, rules: Sequence[AuditRule] = DEFAULT_AUDIT
     return upserts(updates).select(F.explode(reasons).alias("quarantine_reason"), *updates.columns)
 
 
-def winning_change_state(updates: DataFrame) -> DataFrame:
-    """Per subscription id, the change with the latest (received_at, update_id).
-
-    A streaming aggregation: Spark's state store is the keyed table of
-    current versions, and an older change arriving late can never displace
-    a newer one because ``max_by`` keeps the maximum.
-    """
-    cols = [c for c in updates.columns if c != "subscription_id"]
-    return updates.groupBy("subscription_id").agg(
-        F.max_by(F.struct(*cols), F.struct("received_at", "update_id")).alias("w")
-    ).select("subscription_id", "w.*")
-
-
 # ---------------------------------------------------------------------------
 # Sinks
 
@@ -162,17 +151,6 @@ def arrival_day(updates: DataFrame) -> DataFrame:
     return updates.withColumn(DAY, F.to_date("received_at"))
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The folder of the highest committed version under ``root``."""
-    versions = sorted(int(n[2:]) for n in child_names(spark, root) if n.startswith("v="))
-    return f"{root}/v={versions[-1]}" if versions else None
-
-
-def version_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    versions = sorted(int(n[2:]) for n in child_names(spark, root) if n.startswith("v=") and int(n[2:]) < batch_id)
-    return f"{root}/v={versions[-1]}" if versions else None
-
-
 # ---------------------------------------------------------------------------
 # Jobs
 
@@ -250,73 +228,45 @@ def stream_late_update_windows(
     return spark.read.schema("window_start timestamp, window_end timestamp, changes bigint").parquet(paths.sink)
 
 
-def _apply_winners(previous: DataFrame | None, winners: DataFrame) -> DataFrame:
-    """New state: previous rows of untouched ids plus current non-deleted winners."""
-    current = winners.where(F.col("change_type") != "delete")
-    if previous is None:
-        return current
-    return previous.join(winners.select("subscription_id"), "subscription_id", "left_anti").unionByName(current)
-
-
-def stream_subscription_state(spark: SparkSession, data_dir: str, paths: StreamPaths) -> DataFrame:
+def stream_subscription_state(
+    spark: SparkSession, data_dir: str, paths: StreamPaths, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The current version of every subscription named in the feed.
 
-    After each batch the updated keys are upserted into a versioned state
-    table ``<sink>/v=<batch_id>``, built from the previous version: deleted
-    ids are removed, other touched ids replaced.  A replayed batch rebuilds
-    its own version from the same predecessor.
+    A batch rewrites only the buckets of the state that it changes.
     """
-    state = winning_change_state(read_update_stream(spark, data_dir))
-    columns = [
-        "subscription_id", "update_id", "received_at", "change_type",
-        *[c for c in RAW_COLUMNS if c != "subscription_id"],
-    ]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        prev_path = version_before(spark, paths.sink, batch_id)
-        previous = spark.read.parquet(prev_path) if prev_path else None
-        updated = _apply_winners(previous, batch.select(*columns)).select(*columns)
-        updated.write.mode("overwrite").parquet(f"{paths.sink}/v={batch_id}")
-
-    run_to_end(start_batch_writer(state, paths, write, output_mode="update"))
-    latest = latest_version(spark, paths.sink)
-    empty_schema = winning_change_state(spark.createDataFrame([], SUBSCRIPTION_UPDATE_SCHEMA)).select(*columns).schema
-    if latest is None:
-        return spark.createDataFrame([], empty_schema)
-    return spark.read.parquet(latest)
+    state = ChangeState(spark, paths.sink)
+    run_to_end(start_batch_writer(read_update_stream(spark, data_dir, max_files_per_trigger), paths, state.apply))
+    columns = ["update_id", "received_at", "change_type", *(c for c in RAW_COLUMNS if c != "subscription_id")]
+    return upserts(state.changes()).select("subscription_id", *columns)
 
 
 def stream_monthly_arr_fact(
-    spark: SparkSession, records: DataFrame, data_dir: str, paths: StreamPaths
+    spark: SparkSession,
+    records: DataFrame,
+    data_dir: str,
+    paths: StreamPaths,
+    database: str,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep the fact table current while the feed streams in.
+    """Keep the stored fact table current while the feed streams in.
 
-    The winning change per id lives in the stream's state store; after each
-    batch the versioned winners table is updated, the records are re-merged
-    with it and the fact table is rebuilt into ``<sink>/fact/v=<batch_id>``.
+    The first batch builds the table; each later one recomputes only the
+    account buckets that it touches.  Both start from the records and the
+    changes so far, so a batch that runs again after a stop gives the same table.
     """
-    state = winning_change_state(read_update_stream(spark, data_dir))
-    winners_root, fact_root = f"{paths.sink}/winners", f"{paths.sink}/fact"
+    state = ChangeState(spark, paths.sink)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev_path = version_before(spark, winners_root, batch_id)
-        cols = batch.columns
-        if prev_path:
-            previous = spark.read.parquet(prev_path)
-            merged_winners = previous.join(batch.select("subscription_id"), "subscription_id", "left_anti").unionByName(
-                batch.select(*cols)
-            )
+        earlier = merge_subscription_updates(records, state.changes(batch_id))
+        state.apply(batch, batch_id)
+        merged = merge_subscription_updates(records, state.changes())
+        if batch_id == 0:
+            store_fact(merged, database)
         else:
-            merged_winners = batch
-        merged_winners.write.mode("overwrite").parquet(f"{winners_root}/v={batch_id}")
-        winners = spark.read.parquet(f"{winners_root}/v={batch_id}")
-        merged = records.join(winners.select("subscription_id"), "subscription_id", "left_anti").select(
-            *RAW_COLUMNS
-        ).unionByName(winners.where(F.col("change_type") != "delete").select(*RAW_COLUMNS))
-        monthly_arr_fact(stage_subscriptions(merged)).write.mode("overwrite").parquet(f"{fact_root}/v={batch_id}")
-
-    run_to_end(start_batch_writer(state, paths, write, output_mode="update"))
-    latest = latest_version(spark, fact_root)
-    if latest is None:
-        return monthly_arr_fact(stage_subscriptions(records))
-    return spark.read.parquet(latest)
+            refresh_accounts(earlier, merged, changed_accounts(earlier, batch), database)
+
+    run_to_end(start_batch_writer(read_update_stream(spark, data_dir, max_files_per_trigger), paths, write))
+    if state.changes().isEmpty():
+        store_fact(records, database)
+    return spark.table(f"{database}.{FACT_TABLE}").select(*FACT_COLUMNS)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from arrlens.operators import models
 from arrlens.operators.arr import monthly_arr_fact
-from arrlens.operators.changes import merge_subscription_updates
+from arrlens.operators.changes import merge_subscription_updates, winning_changes
 from arrlens.operators.quality import fact_violations
 from arrlens.operators.staging import stage_subscriptions
 from arrlens.plans import refresh
 from arrlens.sources.schemas import FACT_COLUMNS, RAW_SUBSCRIPTION_SCHEMA
 from arrlens.sources.tables import read_subscription_records, read_subscription_updates
 from arrlens.streaming import updates as stream
+from arrlens.streaming.state import ChangeState
 
 
 @pytest.fixture
@@ -61,6 +62,31 @@ def test_a_folder_that_gains_files_in_any_order(spark, sf0001, split_feed):
     assert same_rows(days, stream.stream_updates_per_day(spark, sf0001, new_paths()))
 
 
+def test_the_fact_follows_a_feed_of_several_batches(spark, sf0001, split_feed):
+    folder, add = split_feed
+    records, updates = read_subscription_records(spark, sf0001), read_subscription_updates(spark, sf0001)
+    paths = new_paths()
+    for number in (1, 3, 0, 2):
+        add(number)
+        if number in (3, 2):  # two files in one run, a batch each
+            fact = stream.stream_monthly_arr_fact(spark, records, folder, paths, "streamed_fact", max_files_per_trigger=1)
+    full = monthly_arr_fact(stage_subscriptions(merge_subscription_updates(records, updates))).select(*FACT_COLUMNS)
+    assert same_rows(fact, full)
+
+
+def test_a_small_batch_rewrites_one_bucket_and_may_run_twice(spark, sf0001):
+    updates = read_subscription_updates(spark, sf0001).cache()
+    root = new_paths().sink
+    state = ChangeState(spark, root, buckets=8)
+    state.apply(updates, 0)
+    one = updates.where("change_type = 'update'").limit(1).withColumn("received_at", F.expr("timestamp'2027-01-01'")).cache()
+    for batch_id in (1, 1, 2, 3):
+        state.apply(one, batch_id)
+    versions = spark.read.parquet(root).select("bucket", "version").distinct().collect()
+    assert len([v for v in versions if v.version > 0]) == 2 and len(versions) <= 10
+    assert same_rows(state.changes().select(updates.columns), winning_changes(updates.unionByName(one)))
+
+
 def test_a_replayed_batch_adds_nothing(spark, sf0001):
     root = new_paths().sink
     rows = stream.arrival_day(read_subscription_updates(spark, sf0001))
