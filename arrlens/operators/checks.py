@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrlens.operators.arr import account_series, fact_from_series
@@ -124,7 +124,7 @@ def _violations(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     repeated or unknown value, as text.  Rows are counted per task before they
     are shuffled, so a value that half of the table shares is one row from each.
     """
-    marks = []
+    grouped, by_row = [], []
     for c in checks:
         key = F.array(*(F.col(name).cast("string") for name in c.columns))
         if c.check_kind in ROW_KINDS:
@@ -137,9 +137,18 @@ def _violations(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
             counts = F.lit(True)
         else:
             raise ValueError(f"unknown check kind {c.check_kind!r} in check {c.check_name}")
-        marks.append(F.when(counts, F.struct(F.lit(c.check_id).cast("long").alias("check_id"), key.alias("key"))))
-    keyed = df.select(F.explode(F.array_compact(F.array(*marks))).alias("mark")).groupBy("mark.check_id", "mark.key").agg(
-        F.count("*").alias("rows")
+        mark = F.when(counts, F.struct(F.lit(c.check_id).cast("long").alias("check_id"), key.alias("key")))
+        (by_row if c.check_kind in ROW_KINDS else grouped).append((counts, mark))
+    # Few rows fail a row-level check; all others carry the marks of grouped checks alone.
+    marks = F.array(*(mark for _, mark in grouped + by_row))
+    if grouped and by_row:
+        fails = reduce(Column.__or__, (F.coalesce(counts, F.lit(False)) for counts, _ in by_row))
+        marks = F.when(fails, marks).otherwise(F.array(*(mark for _, mark in grouped)))
+    keyed = (
+        df.select(F.explode(marks).alias("mark"))
+        .where(F.col("mark").isNotNull())
+        .groupBy("mark.check_id", "mark.key")
+        .agg(F.count("*").alias("rows"))
     )
     once_is_fine = [c.check_id for c in checks if c.check_kind in ("unique", "unique_combination")]
     return keyed.where(~F.col("check_id").isin(once_is_fine) | (F.col("rows") > 1))
