@@ -101,26 +101,47 @@ def mix_sources(
     )
 
 
-def training_order(mixed: DataFrame, id_column: str = "doc_id", tilt: float = 0.5) -> DataFrame:
-    """One row for each time a document is trained on, sorted by its moment from 0 to 1.
+def with_passes(mixed: DataFrame, tilt: float) -> DataFrame:
+    """Add to the rows of ``mix_sources`` each time that the document is trained on, as ``passes``.
 
     ``tilt`` (below 1) is how strongly the mix turns, over training, from
     sources of low weight to those of high weight: a source's share at moment t
     is its mean share times ``1 + slope * (2t - 1)``, and the slopes, weighted
     by share, add up to nothing.
-
-    Adds ``pass`` (0 for the first time), ``words`` (those taken in this pass)
-    and ``position`` to the rows of ``mix_sources``.
     """
     sources = mixed.groupBy("source").agg(F.max("target").alias("target"), F.max("weight").alias("weight"))
     total = sources.agg(F.sum("target"), F.sum(F.col("target") * F.col("weight")), F.max("weight")).first()
     mean, most = ((total[1] / total[0], total[2]) if total[0] else (0.0, 1.0))
     slope = F.lit(tilt) * (F.col("weight") - F.lit(mean)) / F.lit(most)
-    passes = F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)
-    rows = mixed.where("taken > 0").withColumn("pass", F.explode(passes))
-    words = F.least(F.col("size"), F.col("taken") - F.col("pass") * F.col("size"))
-    # Wanted up to moment t is target * ((1 - slope) * t + slope * t * t); solved for t.
-    share = F.least((F.col("pass") * F.col("source_size") + F.col("offset")) / F.col("target"), F.lit(1.0))
-    root = F.sqrt((1 - slope) * (1 - slope) + 4 * slope * share)
-    position = 2 * share / (1 - slope + root)
-    return rows.withColumn("words", words).withColumn("position", position).drop("offset", "weight").orderBy("position", id_column)
+
+    def moment(number: Column) -> Column:
+        words = F.least(F.col("size"), F.col("taken") - number * F.col("size"))
+        # Wanted up to moment t is target * ((1 - slope) * t + slope * t * t); solved for t.
+        share = F.least((number * F.col("source_size") + F.col("offset")) / F.col("target"), F.lit(1.0))
+        root = F.sqrt((1 - slope) * (1 - slope) + 4 * slope * share)
+        return F.struct(number.alias("pass"), words.alias("words"), (2 * share / (1 - slope + root)).alias("position"))
+
+    numbers = F.when(F.col("taken") > 0, F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1))
+    return mixed.withColumn("passes", F.transform(F.coalesce(numbers, F.array().cast("array<int>")), moment))
+
+
+def training_order(mixed: DataFrame, id_column: str = "doc_id", tilt: float = 0.5) -> DataFrame:
+    """One row for each time a document is trained on, sorted by its moment from 0 to 1.
+
+    Adds ``pass`` (0 for the first time), ``words`` (those taken in this pass)
+    and ``position`` to the rows of ``mix_sources``; see ``with_passes`` for ``tilt``.
+    """
+    rows = with_passes(mixed, tilt).select("*", F.inline("passes"))
+    return rows.drop("passes", "offset", "weight").orderBy("position", id_column)
+
+
+def documents_in_training_order(mixed: DataFrame, id_column: str = "doc_id", tilt: float = 0.5) -> DataFrame:
+    """One row for each document, sorted by the moment at which it is first trained on.
+
+    Adds ``positions``, the moments of all its passes, to the rows of
+    ``mix_sources``; ``taken`` is the sum of their words.  Documents that are
+    never trained on have no positions and come last.
+    """
+    taken = F.aggregate("passes", F.lit(0).cast("long"), lambda words, x: words + x["words"])
+    rows = with_passes(mixed, tilt).withColumn("taken", taken).withColumn("positions", F.col("passes.position"))
+    return rows.drop("passes", "offset", "weight").orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), id_column)

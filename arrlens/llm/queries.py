@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from arrlens.llm.decontamination import find_benchmark_passages
 from arrlens.llm.html_text import extract_text
 from arrlens.llm.language import fit_language_model, identify_language
-from arrlens.llm.mixing import mix_sources
+from arrlens.llm.mixing import documents_in_training_order, mix_sources
 from arrlens.llm.passages import remove_repeated_passages
 from arrlens.llm.quality import fit_quality_model, score_quality
 from arrlens.llm.simhash import near_duplicate_groups
@@ -33,9 +33,9 @@ def strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words taken of every document when sources are mixed by weights 1, 2, 3 in turn."""
+    """Words taken of every document, and when, if sources are mixed by weights 1, 2, 3 in turn."""
     mixed = mix_sources(table(spark, data_dir, "documents"), weights=(1, 2, 3), most_rounds=3)
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return documents_in_training_order(mixed).select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

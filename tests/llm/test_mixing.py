@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arrlens.llm.mixing import capped_targets, mix_sources, training_order
+from arrlens.llm.queries import source_mix
 
 SCHEMA = "doc_id long, text string, source string, size string, target int"
 
@@ -52,6 +53,21 @@ def test_the_mix_turns_to_heavier_sources(spark):
     assert places == sorted(places) and 0 <= places[0] and places[-1] <= 1
 
 
+def test_every_document_has_its_positions(spark, tmp_path):
+    rows, documents = made_up(spark)
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    got = source_mix(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in got) == sorted(r[0] for r in rows)
+    positions, words = defaultdict(list), Counter()
+    for r in training_order(mix_sources(documents)).collect():
+        positions[r.doc_id].append(r.position)
+        words[r.doc_id] += r.words
+    assert any(not r.taken for r in got) and any(len(r.positions) > 1 for r in got)
+    assert all(r.positions == pytest.approx(positions[r.doc_id]) and r.taken == words[r.doc_id] for r in got)
+    first = [r.positions[0] if r.positions else 2 for r in got]
+    assert first == sorted(first)
+
+
 def test_no_rows(spark):
     mixed = mix_sources(spark.createDataFrame([], SCHEMA))
     assert mixed.count() == 0 and training_order(mixed).count() == 0
