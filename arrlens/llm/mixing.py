@@ -36,12 +36,13 @@ def capped_targets(sizes: list[int], weights: list[float], most_rounds: float) -
     return targets
 
 
-def laid_out(documents: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
+def laid_out(documents: DataFrame, id_column: str, text_column: str, source_column: str, keep: tuple[str, ...]) -> DataFrame:
     """Every document's size and the words that lie before it in its source, in a fixed random order."""
     sized = documents.select(
         F.col(id_column).alias("doc"),
         F.col(source_column).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        *keep,
     )
     place = F.xxhash64("doc", F.lit("place"))
     sized = stored(sized.withColumn("place", place).withColumn("share", F.pmod("place", F.lit(SHARES))), "document-sizes")
@@ -53,7 +54,7 @@ def laid_out(documents: DataFrame, id_column: str, text_column: str, source_colu
     return (
         sized.withColumn("offset", F.coalesce(F.sum("size").over(within), F.lit(0)))
         .join(shares, joined)
-        .select("doc", "source", "size", (F.col("offset") + F.col("words_before")).alias("offset"))
+        .select("doc", "source", "size", (F.col("offset") + F.col("words_before")).alias("offset"), *keep)
     )
 
 
@@ -74,6 +75,7 @@ def mix_sources(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """How many words the mix takes of every document.
 
@@ -85,11 +87,11 @@ def mix_sources(
     needs; only the last one may be cut short.
 
     Returns the id, ``size``, ``source``, ``source_size``, ``target`` (of the
-    source), ``taken`` (words, repeats counted) and ``offset`` (words before
-    the document in its source).  Null or empty texts have size 0 and are taken
+    source), ``taken`` (words, repeats counted), ``offset`` (words before the
+    document in its source) and the columns in ``keep``.  Null or empty texts have size 0 and are taken
     0 times.  Other columns are ignored.
     """
-    laid = laid_out(documents, id_column, text_column, source_column)
+    laid = laid_out(documents, id_column, text_column, source_column, keep)
     sources = source_targets(laid, weights, most_rounds)
     wanted = F.round("target").cast("long")
     taken: Column = sum(
@@ -97,7 +99,7 @@ def mix_sources(
         start=F.lit(0),
     )
     return laid.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("of"))).select(
-        F.col("doc").alias(id_column), "size", "source", "source_size", "target", taken.cast("long").alias("taken"), "offset", "weight"
+        F.col("doc").alias(id_column), "size", "source", "source_size", "target", taken.cast("long").alias("taken"), "offset", "weight", *keep
     )
 
 

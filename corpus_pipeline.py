@@ -51,8 +51,11 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 
 def in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the sources and give each time a document is trained on its position, from 0 to 1."""
-    return training_order(mix_sources(docs))
+    """Mix the sources and sort the documents by when they are trained on, from 0 to 1.
+
+    A document has a row for each time; ``words`` says how many words of its text, from the first, are taken then.
+    """
+    return training_order(mix_sources(docs, keep=("text", "lang", "n_chars")))
 
 
 STAGES = [

@@ -62,3 +62,5 @@ def test_each_stage_does_its_part(spark, sf0001):
     assert shared not in kept["repeated strings"][10_005].text and shared not in kept["repeated strings"][10_006].text
     assert set(kept["benchmark passages"]) == {10_002, 10_005, 10_006}
     assert docs.count() > 0 and {"position", "words", "pass"} <= set(docs.columns)
+    cleaned = kept["benchmark passages"]
+    assert kept["source mix"] and all(r.text == cleaned[i].text for i, r in kept["source mix"].items())
