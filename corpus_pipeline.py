@@ -19,25 +19,35 @@ from arrlens.llm.window_runs import stored
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row``, a hash of all columns: ids may be null or repeated, and only equal rows share a key."""
+    return docs.withColumn("row", F.xxhash64(*COLUMNS, *(F.col(c).isNull() for c in COLUMNS)))
+
+
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set each document's language and drop those in which none can be told."""
-    found = identify_language(docs, fit_language_model(docs)).where(F.col("lang_pred") != UNDETERMINED).select("doc_id", "lang_pred")
-    return docs.join(found, "doc_id").withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
+    docs = with_row_key(docs)
+    found = identify_language(docs, fit_language_model(docs), id_column="row").where(F.col("lang_pred") != UNDETERMINED)
+    return docs.join(found.select("row", "lang_pred").dropDuplicates(["row"]), "row").withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    first = near_duplicate_groups(docs, shingle=3, distance=2).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*COLUMNS)
+    """Keep one row of each group of near-duplicates, that with the smallest id; a null id is smaller than any other."""
+    docs = with_row_key(docs)
+    groups = near_duplicate_groups(docs, shingle=3, distance=2, id_column="row").select("row", "component_id").distinct()
+    first = groups.join(docs.select("row", "doc_id").distinct(), "row").groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    return docs.join(first.select("first.row"), "row", "left_semi").dropDuplicates(["row"]).select(*COLUMNS)
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take strings of 400 bytes that occur more than once out of the texts; every document stays."""
-    kept = remove_repeated_strings(docs, length=400).select("doc_id", F.try_validate_utf8("kept").alias("whole"), "kept")
+    docs = with_row_key(docs)
+    kept = remove_repeated_strings(docs, length=400, id_column="row").select("row", F.try_validate_utf8("kept").alias("whole"), "kept")
     text = F.coalesce("whole", F.make_valid_utf8("kept"))
     return (
-        docs.select("doc_id", "lang", "source")
-        .join(kept, "doc_id")
+        docs.select("row", "doc_id", "lang", "source")
+        .distinct()
+        .join(kept, "row")
         .withColumn("text", text)
         .withColumn("n_chars", F.char_length("text").cast("long"))
         .select(*COLUMNS)
@@ -46,8 +56,9 @@ def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, exactly or nearly."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*COLUMNS)
+    docs = with_row_key(docs)
+    found = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="row").select("row").distinct()
+    return docs.join(found, "row", "left_anti").select(*COLUMNS)
 
 
 def in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

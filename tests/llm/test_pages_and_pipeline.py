@@ -64,3 +64,23 @@ def test_each_stage_does_its_part(spark, sf0001):
     assert docs.count() > 0 and {"position", "words", "pass"} <= set(docs.columns)
     cleaned = kept["benchmark passages"]
     assert kept["source mix"] and all(r.text == cleaned[i].text for i, r in kept["source mix"].items())
+
+
+def test_repeated_rows_and_null_ids(spark, tmp_path):
+    """Made-up documents, some delivered several times and some without an id."""
+    rng = random.Random(2)
+
+    def prose(count):
+        return " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 8))) for _ in range(count))
+
+    item, again, lone, other, leaking = prose(40), prose(200), prose(200), prose(200), prose(100)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, again)] * 3 + [(None, lone), (None, other), (None, f"{leaking} {item}"), (2, prose(200)), (2, prose(150))]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    counts = []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, str(tmp_path)), "pipeline-test")
+        counts.append(docs.count())
+    assert counts == [8, 6, 6, 5]
+    got = sorted(((r.doc_id or 0, r.text) for r in docs.collect()))
+    assert got == sorted([(1, again), (0, lone), (0, other), *rows[-2:]])
