@@ -25,9 +25,15 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set each document's language and drop those in which none can be told."""
+    """Set each document's language and drop those in which none can be told.
+
+    If no document has a language to learn from, all that have a letter stay as they are.
+    """
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
     docs = with_row_key(docs)
-    found = identify_language(docs, fit_language_model(docs), id_column="row").where(F.col("lang_pred") != UNDETERMINED)
+    found = identify_language(docs, model, id_column="row").where(F.col("lang_pred") != UNDETERMINED)
     return docs.join(found.select("row", "lang_pred").dropDuplicates(["row"]), "row").withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 

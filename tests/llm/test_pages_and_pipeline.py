@@ -84,3 +84,9 @@ def test_repeated_rows_and_null_ids(spark, tmp_path):
     assert counts == [8, 6, 6, 5]
     got = sorted(((r.doc_id or 0, r.text) for r in docs.collect()))
     assert got == sorted([(1, again), (0, lone), (0, other), *rows[-2:]])
+
+
+def test_documents_stay_when_no_language_is_known(spark):
+    rows = [(1, "Some text", None, "web", 9), (2, "12 34", None, "web", 5), (3, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert [tuple(r) for r in corpus_pipeline.with_language(spark, docs, "").collect()] == rows[:1]
