@@ -45,8 +45,11 @@ MARKS = frozenset(
 CONTENT = frozenset("article body content entry main page post story text wrapper container".split())
 TALK = frozenset("comment comments disqus replies respond".split())
 
+INSIDE_TAG = r"""(?:[^<>"']|"[^"]*"|'[^']*')*"""
+#: Of the hidden elements only svg and math may close themselves; the others run to their closing tag.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
+    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>])(?:(?:(?<=<svg)|(?<=<math)){INSIDE_TAG}/>|.*?(?:</\1\s*>|\Z))"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({INSIDE_TAG})>|<[!?][^>]*>|[^<]+|<",
     re.IGNORECASE | re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)

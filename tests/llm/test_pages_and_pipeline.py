@@ -29,6 +29,12 @@ def test_only_the_article_stays():
     ]
 
 
+def test_text_after_elements_without_a_closing_tag_stays():
+    for element in ('<svg class="x > y"/>', "<SVG />", "<math/>", "<video-js id=a></video-js>", "<audio-player>", "<svg><path d='M0'/></svg>"):
+        assert main_text(f"<article><p>Before.</p>{element}<p>After.</p></article>") == "Before.\nAfter."
+    assert main_text("<p>Before.</p><script src=a />var x</script><svg\n><text>No</text></svg><p>After.</p>") == "Before.\nAfter."
+
+
 def test_odd_pages(spark):
     odd = [(1, None, None), (2, "u", ""), (3, "u", "<"), (4, "u", "<p>Plain</p>"), (5, "u", "<script>x"), (5, "u", "a<b>c" * 20000)]
     got = extract_text(spark.createDataFrame(odd, "page_id long, url string, html string")).collect()
