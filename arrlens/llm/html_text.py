@@ -26,13 +26,15 @@ STOP_WORDS = frozenset(
     "al como con del el es las los no para por se su una y".split()
 )
 #: Elements whose text is never main text.
-EXCLUDED = frozenset("head nav footer aside form button select option dialog menu figcaption label fieldset".split())
-#: Elements whose content is not text to read.
-HIDDEN = r"script|style|noscript|template|svg|math|iframe|object|canvas|textarea|audio|video"
+EXCLUDED = frozenset("head nav footer aside form button select option dialog menu label fieldset".split())
+#: Elements whose content is not text to read; an annotation repeats its formula in another notation.
+HIDDEN = r"script|style|noscript|template|svg|annotation|annotation-xml|iframe|object|canvas|textarea|audio|video"
 #: Elements that run on within a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd mark meta link "
-    "q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr "
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+    "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
 VOID = frozenset("area base col embed hr img input link meta param source track wbr br".split())
 #: Words in a class, id or role that mark something other than the article.
@@ -46,9 +48,9 @@ CONTENT = frozenset("article body content entry main page post story text wrappe
 TALK = frozenset("comment comments disqus replies respond".split())
 
 INSIDE_TAG = r"""(?:[^<>"']|"[^"]*"|'[^']*')*"""
-#: Of the hidden elements only svg and math may close themselves; the others run to their closing tag.
+#: Of the hidden elements only svg and annotations may close themselves; the others run to their closing tag.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>])(?:(?:(?<=<svg)|(?<=<math)){INSIDE_TAG}/>|.*?(?:</\1\s*>|\Z))"
+    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>])(?:(?:(?<=<svg)|(?<=<annotation)|(?<=<annotation-xml)){INSIDE_TAG}/>|.*?(?:</\1\s*>|\Z))"
     rf"|<(/?)([a-z][a-z0-9:-]*)({INSIDE_TAG})>|<[!?][^>]*>|[^<]+|<",
     re.IGNORECASE | re.DOTALL,
 )

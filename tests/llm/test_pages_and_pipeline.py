@@ -35,6 +35,12 @@ def test_text_after_elements_without_a_closing_tag_stays():
     assert main_text("<p>Before.</p><script src=a />var x</script><svg\n><text>No</text></svg><p>After.</p>") == "Before.\nAfter."
 
 
+def test_captions_and_formulas_are_part_of_the_article():
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding=tex>a=2</annotation></semantics></math>"
+    page = f"<article><p>Here {formula} holds.</p><figure><img src=a><figcaption>The bar.</figcaption></figure></article>"
+    assert main_text(page) == "Here a=2 holds.\nThe bar."
+
+
 def test_odd_pages(spark):
     odd = [(1, None, None), (2, "u", ""), (3, "u", "<"), (4, "u", "<p>Plain</p>"), (5, "u", "<script>x"), (5, "u", "a<b>c" * 20000)]
     got = extract_text(spark.createDataFrame(odd, "page_id long, url string, html string")).collect()
