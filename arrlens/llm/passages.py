@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from arrlens.llm.arrays import covered
 from arrlens.llm.window_runs import (
-    NO_ID,
     contested_texts,
     cut_runs,
-    keyed_texts,
+    separate_texts,
     shared_runs,
     span_places,
     with_spans,
@@ -83,9 +82,9 @@ def remove_repeated_passages(
     words joined by single spaces.  A null or empty text has no words and stays
     empty; texts shorter than a window stay whole.  Rows with the same id count
     as one document, so a row repeated with its id removes nothing; a null id
-    sorts first.  Other columns are ignored.
+    sorts first, and different texts without an id are different documents.  Other columns are ignored.
     """
-    texts = keyed_texts(documents, id_column, text_column)
+    texts = separate_texts(documents, id_column, text_column)
     shared, kinds = shared_runs(cut_runs(texts, word_values, window, gram))
     copies = (
         shared.join(kinds.where("times > 1").select("gram", "run", "at"), ["gram", "run"])
@@ -113,4 +112,4 @@ def remove_repeated_passages(
             )
 
     kept = with_spans(texts, spans).mapInArrow(keep, "doc long, n_words long, n_removed long, kept_text string")
-    return kept.select(F.nullif("doc", F.lit(NO_ID)).alias(id_column), "n_words", "n_removed", "kept_text")
+    return kept.select(F.col("doc").alias(id_column), "n_words", "n_removed", "kept_text")

@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 
 from arrlens.llm.arrays import covered
 from arrlens.llm.window_runs import (
-    NO_ID,
     byte_values,
     contested_texts,
     cut_runs,
-    keyed_texts,
+    separate_texts,
     shared_runs,
     span_places,
     with_spans,
@@ -164,9 +163,9 @@ def remove_repeated_strings(
     inside a character, these need not be valid UTF-8.  A null text counts as
     empty; texts shorter than ``length`` stay whole.  Rows repeated with their
     id are copies of each other and go like any other copy.  A null id is kept
-    as null.  Other columns are ignored.
+    as null, and such rows are documents of their own.  Other columns are ignored.
     """
-    texts = keyed_texts(documents, id_column, text_column)
+    texts = separate_texts(documents, id_column, text_column)
     shared, kinds = shared_runs(cut_runs(texts, byte_values, length, gram))
     copies = shared.join(kinds.where("times > 1").select("gram", "run"), ["gram", "run"]).select("doc", "first", "windows")
     spans = copies.unionByName(_compared(contested_texts(texts, kinds, _bytes_of, length - 1), length, gram))
@@ -193,4 +192,4 @@ def remove_repeated_strings(
             )
 
     kept = with_spans(texts, spans).mapInArrow(keep, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return kept.select(F.nullif("doc", F.lit(NO_ID)).alias(id_column), "n_bytes", "n_removed", "n_spans", "kept")
+    return kept.select(F.col("doc").alias(id_column), "n_bytes", "n_removed", "n_spans", "kept")

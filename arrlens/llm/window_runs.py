@@ -41,6 +41,13 @@ def keyed_texts(documents: DataFrame, id_column: str, text_column: str) -> DataF
     )
 
 
+def separate_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Texts by ``doc``, their id; those without one get a key from their text, below nearly all ids, as null sorts first."""
+    key, text = F.col(id_column).cast("long"), F.col(text_column).cast("string")
+    own = F.lit(NO_ID) + F.pmod(F.xxhash64(text), F.lit(1 << 48))
+    return documents.select(F.coalesce(key, own).alias("doc"), text.alias("text"), key.alias("id"))
+
+
 def word_values(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, words = find_words(data, bounds)
     return SequenceHash(BYTE_VALUES[data]).of(starts, ends), words
@@ -63,7 +70,7 @@ def cut_runs(texts: DataFrame, values: Callable, window: int, gram: int) -> Data
                         [pa.array(c, pa.int64()) for c in columns], ["doc", "gram", "run", "first", "windows", "anchor"]
                     )
 
-    return texts.mapInArrow(cut, RUN)
+    return texts.select("doc", "text").mapInArrow(cut, RUN)
 
 
 def shared_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -109,9 +116,9 @@ def contested_texts(texts: DataFrame, kinds: DataFrame, cut_text: Callable, extr
 
 
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every document with the runs of its windows that must go, as ``spans``."""
+    """Every document, by its id again, with the runs of its windows that must go, as ``spans``."""
     listed = spans.groupBy("doc").agg(F.collect_list(F.struct("first", "windows")).alias("spans"))
-    return texts.join(listed, "doc", "left").select("doc", "text", "spans")
+    return texts.join(listed, "doc", "left").select(F.col("id").alias("doc"), "text", "spans")
 
 
 def span_places(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -81,6 +81,15 @@ def test_empty_tables_and_repeated_rows(spark):
     assert [r.n_removed for r in remove_repeated_strings(twice, 5, 2).collect()] == [11, 11]
 
 
+def test_documents_without_an_id_are_judged_apart(spark):
+    twice, lone = "a b c d e f g h a b c d e f", "k l m n o p q r s t u v w x"
+    rows = spark.createDataFrame([(None, twice, None, None), (None, lone, None, None)], SCHEMA)
+    passages = remove_repeated_passages(rows, 5, 2).collect()
+    assert sorted((r.doc_id, r.n_removed, r.kept_text) for r in passages) == [(None, 0, lone), (None, 6, "a b c d e f g h")]
+    strings = remove_repeated_strings(rows, 9, 3).collect()
+    assert sorted((r.doc_id, r.n_removed, bytes(r.kept)) for r in strings) == [(None, 0, lone.encode()), (None, 22, b" g h ")]
+
+
 def test_multikey_sort_orders_like_python():
     rng = random.Random(5)
     texts = [bytes(rng.choice([0, 1, 255]) for _ in range(rng.randint(0, 30))) for _ in range(500)]
