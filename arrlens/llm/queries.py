@@ -10,10 +10,22 @@ from arrlens.llm.html_text import extract_text
 from arrlens.llm.language import fit_language_model, identify_language
 from arrlens.llm.mixing import documents_in_training_order, mix_sources
 from arrlens.llm.passages import remove_repeated_passages
+from arrlens.llm.phrases import mine_collocations
 from arrlens.llm.quality import fit_quality_model, score_quality
 from arrlens.llm.simhash import near_duplicate_groups
 from arrlens.llm.suffixes import remove_repeated_strings
+from arrlens.llm.token_alignment import align_tokenizers
 from arrlens.llm.toxicity import fit_toxicity_model, score_toxicity
+from arrlens.llm.url_filter import filter_urls
+
+#: Sections of sites by language: English pages of one site only, and no Spanish or French ones under ``net``.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,3 +89,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     model = fit_quality_model(documents, labels.where(_share("doc_id", 5) != 0))
     return score_quality(documents, model).select("doc_id", (_share("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer cut every document, and how well their tokens correspond."""
+    return align_tokenizers(table(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return mine_collocations(table(spark, data_dir, "documents"), least=10, longest=3, most=2000, inside=50)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page may be used, by its url."""
+    return filter_urls(table(spark, data_dir, "pages"), spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
