@@ -103,3 +103,71 @@ def arr_restatements(records: DataFrame, updates: DataFrame) -> DataFrame:
             F.col("accounts").alias("accounts_changed"),
         )
     )
+
+
+def subscription_state_as_of(records: DataFrame, updates: DataFrame) -> DataFrame:
+    """What the books held of a subscription when each change to it happened, and how far its ARR was off.
+
+    A change happens (``changed_at``) before it arrives (``received_at``).  Each
+    one is both a version, from its arrival on, and a question, at the time it
+    happened.  Both kinds are sorted by subscription and month; the version
+    current at a month's end is carried over to the months after it, so that
+    no task has to hold or sort all changes of a subscription.
+    """
+    changes = updates.dropDuplicates(["update_id"])
+    kept = (F.col("change_type") != "delete") & staging_condition()
+    nothing = F.lit(0).cast("decimal(18,4)")
+    changes = changes.select(
+        "subscription_id", "update_id", "changed_at", "received_at", "change_type",
+        F.when(kept, exact_money(normalized_arr("subscription_arr_usd"))).otherwise(nothing).alias("arr"),
+    )
+    version = F.struct("update_id", (F.col("change_type") != "delete").alias("held"), "arr")
+    arrives = F.struct(F.col("received_at").alias("at"), F.lit(False).alias("asks"), version.alias("version"))
+    happens = F.struct(F.col("changed_at").alias("at"), F.lit(True).alias("asks"), F.lit(None).cast(_type(changes, version)).alias("version"))
+    events = changes.withColumn("event", F.explode(F.array(arrives, happens))).select("*", "event.*").where("at is not null")
+    events = events.withColumn("month", F.date_trunc("month", "at"))
+
+    order = ["at", "asks", "update_id"]
+    latest = F.last("version", ignorenulls=True).over(Window.partitionBy("subscription_id", "month").orderBy(*order))
+    closing = events.where("not asks").groupBy("subscription_id", "month").agg(F.max_by("version", F.struct("at", "update_id")).alias("closing"))
+    # One row per subscription and month with an arrival; each holds until the next such month.
+    next_month = F.lead("month").over(Window.partitionBy("subscription_id").orderBy("month"))
+    carried = closing.withColumn("until", next_month).withColumnRenamed("month", "since")
+    months = events.where("asks").select("subscription_id", "month").distinct()
+    carried = (
+        months.join(carried, "subscription_id")
+        .where((F.col("month") > F.col("since")) & (F.col("until").isNull() | (F.col("month") <= F.col("until"))))
+        .select("subscription_id", "month", "closing")
+    )
+
+    opening_arr = F.when(staging_condition(), exact_money(normalized_arr("subscription_arr_usd"))).otherwise(nothing)
+    opening = (
+        records.select(*RAW_COLUMNS)
+        .distinct()
+        .groupBy("subscription_id")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum(opening_arr).alias("opening_arr"))
+    )
+    asked = (
+        events.withColumn("latest", latest)
+        .where("asks")
+        .join(carried, ["subscription_id", "month"], "left")
+        .withColumn("version", F.coalesce("latest", "closing"))
+        .join(opening, "subscription_id", "left")
+    )
+    before = F.col("version").isNull()
+    held_arr = F.when(before, F.coalesce("opening_arr", nothing)).when(F.col("version.held"), F.col("version.arr")).otherwise(nothing)
+    return asked.select(
+        "update_id",
+        "subscription_id",
+        "changed_at",
+        "received_at",
+        F.when(before, F.coalesce("rows", F.lit(0))).otherwise(F.col("version.held").cast("long")).alias("held_versions"),
+        F.when(F.col("version.held"), F.col("version.update_id")).alias("held_update_id"),
+        to_double(held_arr).alias("held_arr"),
+        to_double("arr").alias("new_arr"),
+        to_double(F.col("arr") - held_arr).alias("arr_gap"),
+    )
+
+
+def _type(df: DataFrame, column: Column) -> str:
+    return df.select(column.alias("c")).schema["c"].dataType.simpleString()

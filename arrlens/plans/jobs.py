@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrlens.operators import analytics, arr, calendar, chains, history, models, profiling, quality, reports, staging
+from arrlens.operators import accounts, analytics, arr, bookings, calendar, chains, history, models, profiling, quality, reports, staging
 from arrlens.operators.checks import revenue_check_tables, run_checks
 from arrlens.plans import publishing, refresh
 from arrlens.sources import csv_files
@@ -28,6 +28,7 @@ from arrlens.sources.tables import (
 
 #: Day at whose end the records were captured; later months are contracts, not observations.
 CAPTURED = date(2026, 6, 30)
+LAST_OBSERVED_MONTH = CAPTURED.replace(day=1)
 REFRESH_DATABASE = "revenue_refresh"
 STREAM_DATABASE = "revenue_stream"
 
@@ -224,6 +225,35 @@ def staged_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.staged_null_counts(_staged(spark, data_dir))
 
 
+def signed_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.signed_bookings(_staged(spark, data_dir))
+
+
+def recognize_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publishing.publish_revenue_schedule(_staged(spark, data_dir), LAST_OBSERVED_MONTH)
+
+
+def account_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.account_survival_curve(_known_fact(spark, data_dir), LAST_OBSERVED_MONTH)
+
+
+def account_movement_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.account_movement_patterns(_known_fact(spark, data_dir), LAST_OBSERVED_MONTH)
+
+
+def arr_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.arr_concentration(_known_fact(spark, data_dir), LAST_OBSERVED_MONTH)
+
+
+def distinct_accounts_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    sketches = accounts.monthly_account_sketches(_known_fact(spark, data_dir), LAST_OBSERVED_MONTH)
+    return accounts.distinct_accounts_any_period(publishing.publish_account_sketches(sketches))
+
+
+def expected_account_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.expected_account_value(_known_fact(spark, data_dir), LAST_OBSERVED_MONTH)
+
+
 # -- checks, audits and profiles -------------------------------------------
 
 
@@ -317,6 +347,10 @@ def subscription_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.publish_history(_raw(spark, data_dir), read_subscription_updates(spark, data_dir))
 
 
+def subscription_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.subscription_state_as_of(_raw(spark, data_dir), read_subscription_updates(spark, data_dir))
+
+
 def arr_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.arr_restatements(_raw(spark, data_dir), read_subscription_updates(spark, data_dir))
 
