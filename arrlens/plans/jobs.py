@@ -16,6 +16,7 @@ from arrlens.operators.checks import revenue_check_tables, run_checks
 from arrlens.plans import publishing, refresh
 from arrlens.sources import csv_files
 from arrlens.streaming import updates as updates_stream
+from arrlens.streaming.alerts import stream_renewal_alerts
 from arrlens.sources.catalog import new_work_dir, stored
 from arrlens.sources.schemas import RAW_COLUMNS
 from arrlens.sources.tables import (
@@ -400,6 +401,10 @@ def stream_subscription_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates_stream.stream_subscription_state(spark, data_dir, _stream_paths(spark, "stream-state"))
 
 
+def overdue_renewal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_renewal_alerts(spark, _raw(spark, data_dir), data_dir, _stream_paths(spark, "renewal-alerts"))
+
+
 def stream_monthly_arr_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates_stream.stream_monthly_arr_fact(
         spark, _raw(spark, data_dir), data_dir, _stream_paths(spark, "stream-fact"), STREAM_DATABASE
