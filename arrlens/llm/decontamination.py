@@ -6,9 +6,10 @@ differ, so any window within that distance agrees with its item in at least
 one block and is found by an equality join.  What is found is verified by the
 similarity of the shingles, each weighted by how often it occurs.
 
-Only windows that share a shingle with an item, and lie where that shingle
-would put the item, are hashed: others have no similarity at all.  Everything
-is built from Spark's own functions.
+A window can only be similar to an item if most of its shingles are the item's
+too.  Where a document's shared shingles lie so close together, the windows
+that begin with one are hashed, and compared with that item alone; the order of
+the shingles doesn't matter.  Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -96,20 +97,30 @@ def find_benchmark_passages(
         .distinct()
         .select("*", F.size("item_hashes").alias("length"), simhash(F.col("item_hashes")).alias("item_mark"))
     )
-    places = items.select("length", F.posexplode("item_hashes").alias("offset", "hash")).distinct()
-    if places.count() <= BROADCAST_ROWS:
-        places = F.broadcast(places)
+    shingles = items.select("item", "length", F.explode(F.array_distinct("item_hashes")).alias("hash")).distinct()
+    if shingles.count() <= BROADCAST_ROWS:
+        shingles = F.broadcast(shingles)
+    # So many shingles of a window must be the item's, if their similarity is to reach the least.
+    needed = F.ceil(F.col("length") * (2 * similarity / (1 + similarity)) - 1e-6).cast("int")
+    close = F.filter(
+        F.sequence(F.lit(0), F.size("places") - F.col("needed")),
+        lambda i: F.get("places", i + F.col("needed") - 1) - F.get("places", i) < F.col("length"),
+    )
     starts = (
         texts.select("doc", F.posexplode(shingle_hashes(F.col("text"), shingle)).alias("place", "hash"))
-        .join(places, "hash")
-        .select("doc", F.struct((F.col("place") - F.col("offset")).alias("first"), "length").alias("window"))
+        .join(shingles, "hash")
+        .groupBy("doc", "item", "length")
+        .agg(F.sort_array(F.collect_set("place")).alias("places"))
+        .withColumn("needed", needed)
+        .where(F.size("places") >= F.col("needed"))
+        .select("doc", "item", "length", F.explode(F.transform(close, lambda i: F.get("places", i))).alias("first"))
         .groupBy("doc")
-        .agg(F.collect_set("window").alias("windows"))
+        .agg(F.collect_set(F.struct("item", "first", "length")).alias("windows"))
     )
 
     def cut(hashes: Column, window: Column) -> Column:
         first = F.greatest(F.least(window["first"], F.size(hashes) - window["length"]), F.lit(0))
-        return F.struct(first.alias("first"), window["length"].alias("length"), F.slice(hashes, first + 1, window["length"]).alias("hashes"))
+        return F.struct(window["item"].alias("item"), first.alias("first"), F.slice(hashes, first + 1, window["length"]).alias("hashes"))
 
     cuts = once(shingle_hashes(F.col("text"), shingle), lambda h: F.array_distinct(F.transform("windows", lambda w: cut(h, w))))
     windows = (
@@ -118,12 +129,11 @@ def find_benchmark_passages(
         .select("doc", "window.*")
         .withColumn("mark", simhash(F.col("hashes")))
     )
-    keys = ["length", "number", "bits"]
-    index = items.select("*", blocks(F.col("item_mark"), distance + 1).alias("block")).select("*", "block.*").drop("block")
+    index = items.select("item", "item_hashes", "item_mark", blocks(F.col("item_mark"), distance + 1).alias("block")).select("*", "block.*").drop("block")
     found = (
         windows.select("*", blocks(F.col("mark"), distance + 1).alias("block"))
         .select("*", "block.*")
-        .join(index, keys)
+        .join(index, ["item", "number", "bits"])
         .where(F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= distance)
         .groupBy("doc", "item", "first")
         .agg(F.any_value("hashes").alias("hashes"), F.any_value("item_hashes").alias("item_hashes"))

@@ -26,7 +26,7 @@ STOP_WORDS = frozenset(
     "al como con del el es las los no para por se su una y".split()
 )
 #: Elements whose text is never main text.
-EXCLUDED = frozenset("head nav footer aside form button select option dialog menu label fieldset".split())
+EXCLUDED = frozenset("head nav footer aside button select option dialog menu label fieldset".split())
 #: Elements whose content is not text to read; an annotation repeats its formula in another notation.
 HIDDEN = r"script|style|noscript|template|svg|annotation|annotation-xml|iframe|object|canvas|textarea|audio|video"
 #: Elements that run on within a block.
@@ -46,6 +46,11 @@ MARKS = frozenset(
 #: Words in a class or id that mark the article itself; these win, except over reader comments.
 CONTENT = frozenset("article body content entry main page post story text wrapper container".split())
 TALK = frozenset("comment comments disqus replies respond".split())
+#: Words that may stand beside a mark in one name, as in ``share-buttons``; with any other word the name marks nothing.
+BESIDE = frozenset(
+    "a bar block bottom box buttons column fixed form header icons inner item items left links list main mobile module notice "
+    "overlay page panel post posts primary right secondary section site slot sticky top unit wrap wrapper container content area thread".split()
+)
 
 INSIDE_TAG = r"""(?:[^<>"']|"[^"]*"|'[^']*')*"""
 #: Of the hidden elements only svg and annotations may close themselves; the others run to their closing tag.
@@ -54,8 +59,9 @@ TOKEN = re.compile(
     rf"|<(/?)([a-z][a-z0-9:-]*)({INSIDE_TAG})>|<[!?][^>]*>|[^<]+|<",
     re.IGNORECASE | re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-UNSEEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=<>"'/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+UNSEEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 WORD = re.compile(r"[^\W\d_]+")
 LONG, LINKED, STOPPED = 60, 0.5, 0.15
 #: What leaving or entering an element adds to the way to a neighbour.
@@ -67,6 +73,7 @@ class Block:
     holder: int
     excluded: bool
     main: bool
+    form: int = 0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -82,19 +89,29 @@ class Block:
 
 
 def _excluded(tag: str, attributes: str, in_main: bool) -> bool:
-    if tag in EXCLUDED or tag == "header" and not in_main or UNSEEN.search(attributes):
+    if tag in EXCLUDED or tag == "header" and not in_main:
+        return True
+    given = {m[1].lower(): (m[2] or "").strip("\"'") for m in ATTRIBUTE.finditer(attributes)}
+    if "hidden" in given or given.get("aria-hidden", "").lower() == "true" or UNSEEN.search(given.get("style", "")):
         return True
-    if tag in ("html", "body", "main", "article"):
+    if tag in ("html", "body", "main", "article", "form"):
+        return tag in ("article", "form") and _marks(given, TALK, False)
+    return _marks(given, TALK, False) or _marks(given, MARKS, True)
+
+
+def _marks(given: dict[str, str], marks: frozenset[str], content_wins: bool) -> bool:
+    """Whether a class, id or role is one of the marks, alone or beside words that add nothing."""
+    names = [[w.lower() for w in NAME_WORD.findall(n)] for a in ("class", "id", "role") for n in given.get(a, "").split()]
+    if content_wins and any(w in CONTENT for name in names for w in name):
         return False
-    names = {w for m in ATTRIBUTE.finditer(attributes) for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", m[1] or m[2] or m[3] or "").lower())}
-    return bool(names & TALK or names & MARKS and not names & CONTENT)
+    return any(not marks.isdisjoint(name) and all(w in marks or w in MARKS or w in BESIDE for w in name) for name in names)
 
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks that have text, in page order."""
     out: list[Block] = []
-    # Open elements: name, whether they are excluded, whether they hold the article, and a number.
-    stack, opened, links = [("", False, False, 0)], 0, 0
+    # Open elements: name, whether they are excluded, whether they hold the article, a number, and that of their form.
+    stack, opened, links = [("", False, False, 0, 0)], 0, 0
     block = None
     for token in TOKEN.finditer(page):
         tag, piece = token[3], token[0]
@@ -103,7 +120,7 @@ def blocks(page: str) -> list[Block]:
                 continue
             if block is None:
                 holder = next(s for s in reversed(stack) if s[0] not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6"))
-                block = Block(holder[3], stack[-1][1], stack[-1][2])
+                block = Block(holder[3], *stack[-1][1:3], stack[-1][4])
                 out.append(block)
             piece = html.unescape(piece)
             block.parts.append(piece)
@@ -122,13 +139,24 @@ def blocks(page: str) -> list[Block]:
         elif tag not in VOID:
             if stack[-1][0] == "p" or stack[-1][0] == tag == "li":
                 stack.pop()
-            _, excluded, main, _ = stack[-1]
+            if tag in ("article", "main"):
+                # A menu that was never closed ends here.
+                stack = stack[: next((i for i, s in enumerate(stack) if s[0] == "nav"), len(stack))]
+            _, excluded, main, _, form = stack[-1]
             main = main or tag in ("article", "main")
             opened += 1
-            stack.append((tag, excluded or _excluded(tag, token[4], main), main, opened))
+            form = form or opened * (tag == "form")
+            stack.append((tag, excluded or _excluded(tag, token[4], main), main, opened, form))
     for block in out:
         block.text = " ".join("".join(block.parts).split())
-    return [b for b in out if b.text]
+    out = [b for b in out if b.text]
+    # A form is no main text, unless the page was put into it: then it holds most of what reads like an article.
+    read = [(b.form, len(b.text)) for b in out if b.label()]
+    for form in {b.form for b in out} - {0}:
+        if 2 * sum(n for f, n in read if f == form) <= sum(n for _, n in read):
+            for block in out:
+                block.excluded |= block.form == form
+    return out
 
 
 def main_text(page: str | None) -> str:

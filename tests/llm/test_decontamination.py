@@ -47,9 +47,16 @@ def test_planted_items_are_found_and_nothing_else(spark):
             words[len(words) // 2 : len(words) // 2] = planted
         texts.append((i, ", ".join(words)))
     texts += [(500, items[3][1]), (501, None), (502, ""), (503, "too short"), (None, items[-1][1])]
+    for i, count in enumerate((60, 120, 200)):
+        words = prose(count)
+        items.append((200 + i, " ".join(words)))
+        swapped = words[count // 2 :] + words[: count // 2]
+        texts.append((600 + i, " ".join(prose(40) + swapped + prose(40))))
+        texts.append((610 + i, " ".join(swapped)))
     documents = spark.createDataFrame([(*t, 1) for t in [*texts, texts[1]]], "doc_id long, text string, similarity int")
     got = find_benchmark_passages(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in got} == {k: round(v, 9) for k, v in brute(texts, items).items()}
+    assert {(600 + i, 200 + i) for i in range(3)} <= {(r.doc_id, r.item_id) for r in got}
     assert len(got) > 40 and len({(r.doc_id, r.item_id) for r in got}) == len(got)
 
 
