@@ -108,8 +108,9 @@ def remove_repeated_passages(
                 kept.append(b" ".join(words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-                ["doc", "n_words", "n_removed", "kept_text"],
+                ["row", "n_words", "n_removed", "kept_text"],
             )
 
-    kept = with_spans(texts, spans).mapInArrow(keep, "doc long, n_words long, n_removed long, kept_text string")
-    return kept.select(F.col("doc").alias(id_column), "n_words", "n_removed", "kept_text")
+    row = texts.schema["row"].dataType.simpleString()
+    kept = with_spans(texts, spans).mapInArrow(keep, f"row {row}, n_words long, n_removed long, kept_text string")
+    return kept.select("row.*", "n_words", "n_removed", "kept_text")

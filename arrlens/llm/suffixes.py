@@ -150,7 +150,12 @@ def _bytes_of(text: bytes):
 
 
 def remove_repeated_strings(
-    documents: DataFrame, length: int = 400, gram: int = 100, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    length: int = 400,
+    gram: int = 100,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every document without the bytes of strings that occur anywhere else too.
 
@@ -163,14 +168,15 @@ def remove_repeated_strings(
     inside a character, these need not be valid UTF-8.  A null text counts as
     empty; texts shorter than ``length`` stay whole.  Rows repeated with their
     id are copies of each other and go like any other copy.  A null id is kept
-    as null, and such rows are documents of their own.  Other columns are ignored.
+    as null, and such rows are documents of their own.  The columns named in
+    ``keep`` follow the id; others are ignored.
     """
-    texts = separate_texts(documents, id_column, text_column)
+    texts = separate_texts(documents, id_column, text_column, keep)
     shared, kinds = shared_runs(cut_runs(texts, byte_values, length, gram))
     copies = shared.join(kinds.where("times > 1").select("gram", "run"), ["gram", "run"]).select("doc", "first", "windows")
     spans = copies.unionByName(_compared(contested_texts(texts, kinds, _bytes_of, length - 1), length, gram))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bounds, firsts, windows = span_places(batch.column(2))
             sizes, removed, runs, kept = [], [], [], []
@@ -188,8 +194,9 @@ def remove_repeated_strings(
                 kept.append(data)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, pa.int64()) for c in (sizes, removed, runs)), pa.array(kept, pa.binary())],
-                ["doc", "n_bytes", "n_removed", "n_spans", "kept"],
+                ["row", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    kept = with_spans(texts, spans).mapInArrow(keep, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return kept.select(F.col("doc").alias(id_column), "n_bytes", "n_removed", "n_spans", "kept")
+    row = texts.schema["row"].dataType.simpleString()
+    kept = with_spans(texts, spans).mapInArrow(without_spans, f"row {row}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return kept.select("row.*", "n_bytes", "n_removed", "n_spans", "kept")

@@ -41,11 +41,14 @@ def keyed_texts(documents: DataFrame, id_column: str, text_column: str) -> DataF
     )
 
 
-def separate_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Texts by ``doc``, their id; those without one get a key from their text, below nearly all ids, as null sorts first."""
+def separate_texts(documents: DataFrame, id_column: str, text_column: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Texts by ``doc``, their id; those without one get a key from their text, below nearly all ids, as null sorts first.
+
+    Their id and the columns to ``keep`` stay with them as ``row``.
+    """
     key, text = F.col(id_column).cast("long"), F.col(text_column).cast("string")
     own = F.lit(NO_ID) + F.pmod(F.xxhash64(text), F.lit(1 << 48))
-    return documents.select(F.coalesce(key, own).alias("doc"), text.alias("text"), key.alias("id"))
+    return documents.select(F.coalesce(key, own).alias("doc"), text.alias("text"), F.struct(key.alias(id_column), *keep).alias("row"))
 
 
 def word_values(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,9 +119,9 @@ def contested_texts(texts: DataFrame, kinds: DataFrame, cut_text: Callable, extr
 
 
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every document, by its id again, with the runs of its windows that must go, as ``spans``."""
+    """Every document with the runs of its windows that must go, as ``spans``."""
     listed = spans.groupBy("doc").agg(F.collect_list(F.struct("first", "windows")).alias("spans"))
-    return texts.join(listed, "doc", "left").select(F.col("id").alias("doc"), "text", "spans")
+    return texts.join(listed, "doc", "left").select("row", "text", "spans")
 
 
 def span_places(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
