@@ -11,10 +11,12 @@ piece is put together by counting the shared ends before it.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ PIECE_STEPS = 1 << 14
 ID_BITS = 20
 LINKED = "doc long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<long>"
 
+#: How byte-level tokenizers of this kind cut a text into words before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Here both kinds of tokenizer start a new token, so that a long text can be encoded by parts.
 SAFE_SPACE = re.compile(r"(?<=\w) (?=\w)")
 
@@ -41,34 +45,36 @@ def _byte_letters() -> dict[str, int]:
 
 
 class Vocabulary:
-    """The bytes of every token id, and how tokens are written in a list of groups."""
+    """The bytes of every token id."""
 
     def __init__(self, tokens: list[bytes]):
         if len(tokens) >= 1 << ID_BITS:
             raise ValueError(f"a vocabulary has {len(tokens)} tokens, more than {1 << ID_BITS}")
         self.tokens = tokens
         self.lengths = np.array([len(t) for t in tokens], dtype=np.int64)
-        self.written = [str(i) for i in range(len(tokens))]
         self.splits_at_spaces = not any(re.search(rb"\w ", t) for t in tokens)
 
 
 class ByteLevelTokenizer:
-    """A byte-level BPE tokenizer, given as the text of its JSON file.  Encodes a space and the text."""
+    """A byte-level BPE tokenizer, given as the text of its JSON file.  Encodes a space and the text; no token is special."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        model = json.loads(definition)["model"]
         letters = _byte_letters()
-        names = self.tokenizer.get_vocab()
-        tokens = [b""] * (max(names.values()) + 1)
-        for name, i in names.items():
-            tokens[i] = bytes(letters[c] for c in name) if all(c in letters for c in name) else name.encode()
+        ranks = {bytes(letters[c] for c in name): i for name, i in model["vocab"].items()}
+        merged = [ranks[bytes(letters[c] for c in "".join(m if isinstance(m, list) else m.split(" ")))] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of the byte-level vocabulary don't follow the order of its merges")
+        self.encoding = Encoding("byte level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            tokens[i] = token
         self.vocabulary = Vocabulary(tokens)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        return [self.encoding.encode_ordinary(" " + t) for t in texts]
 
 
 class PieceTokenizer:
@@ -164,6 +170,8 @@ class Aligner:
     def __init__(self, a: ByteLevelTokenizer, b: PieceTokenizer):
         self.sides = a, b
         self.parts_allowed = a.vocabulary.splits_at_spaces and b.vocabulary.splits_at_spaces
+        # Each token as it is written in a list of groups: within and at the end of a side.
+        self.written = [f"{i}{end}" for side, ends in ((a, ",|"), (b, ",;")) for end in ends for i in range(len(side.vocabulary.tokens))]
 
     def parts(self, text: str, most: int) -> list[str]:
         """A long text in parts of about ``most`` characters that are encoded as they are within it, each without the space before it."""
@@ -175,16 +183,22 @@ class Aligner:
             cuts.append(space.end())
         return [text[i : j - 1] for i, j in zip(cuts, [*cuts[1:], len(text) + 1], strict=True)]
 
+    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]] | None]:
+        """Both sides' tokens of each text, or None where they don't give it back."""
+        found = []
+        for text, *ids in zip(texts, *(side.encode(texts) for side in self.sides), strict=True):
+            data = b" " + text.encode()
+            same = all(b"".join(map(side.vocabulary.tokens.__getitem__, i)) == data for side, i in zip(self.sides, ids, strict=True))
+            found.append(tuple(ids) if same else None)
+        return found
+
     def add(self, texts: list[str], to: list[Aligned]) -> None:
         """Align texts, each with something in it, and add each to its own entry of ``to``."""
-        ids = [side.encode(texts) for side in self.sides]
-        for i, text in enumerate(texts):
-            data = b" " + text.encode()
-            if any(b"".join(map(side.vocabulary.tokens.__getitem__, found[i])) != data for side, found in zip(self.sides, ids, strict=True)):
-                to[i].whole = False
-                for found in ids:
-                    found[i] = []
-        flat = [np.fromiter((t for f in found for t in f), np.int64) for found in ids]
+        encoded = self.encode(texts)
+        for entry, found in zip(to, encoded, strict=True):
+            entry.whole &= found is not None
+        ids = [[f[side] if f else [] for f in encoded] for side in (0, 1)]
+        flat = [np.fromiter(chain.from_iterable(found), np.int64) for found in ids]
         groups = group_numbers(*(np.cumsum(side.vocabulary.lengths[f]) for side, f in zip(self.sides, flat, strict=True)))
         sizes = [np.array([len(f) for f in found]) for found in ids]
         # Every text's last tokens end together, so no group has two texts.
@@ -192,32 +206,30 @@ class Aligner:
         first = np.concatenate([[0], last[:-1]])
 
         where, pairs, times = _links(groups[0], flat[0], groups[1], flat[1])
-        owner = np.searchsorted(last, where, side="right")
-        bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
+        bounds = np.searchsorted(where, np.append(first, last[-1]))
         written = self._written(groups, flat)
-        ends = [np.concatenate([[0], np.cumsum(s)]) for s in sizes]
+        ends = np.concatenate([[0], np.cumsum(sizes[0] + sizes[1])])
         for i, entry in enumerate(to):
             if not len(ids[0][i]):
                 continue
             found, often = _summed(pairs[bounds[i] : bounds[i + 1]], times[bounds[i] : bounds[i + 1]])
-            tokens = written[ends[0][i] + ends[1][i] : ends[0][i + 1] + ends[1][i + 1]]
             if entry.counts[0]:
                 entry.digest.update(b";")
-            entry.digest.update("".join(tokens)[:-1].encode())
+            entry.digest.update("".join(written[ends[i] : ends[i + 1]])[:-1].encode())
             entry.counts += [sizes[0][i], sizes[1][i], last[i] - first[i], often.sum()]
             entry.pairs.append(found)
             entry.times.append(often)
 
     def _written(self, groups: tuple[np.ndarray, np.ndarray], ids: list[np.ndarray]) -> list[str]:
         """The tokens of all groups in order, each followed by its separator: ``a1,a2|b1;a3|b2;``."""
-        out = np.empty(len(ids[0]) + len(ids[1]), dtype=object)
-        for side, other, own, end in ((0, 1, ids[0], "|"), (1, 0, ids[1], ";")):
-            number = groups[side]
-            place = np.arange(len(own)) + np.searchsorted(groups[other], number, side="left" if side == 0 else "right")
-            names = self.sides[side].vocabulary.written
-            closes = np.append(number[1:] != number[:-1], True) if len(own) else np.zeros(0, bool)
-            out[place] = [names[i] + (end if c else ",") for i, c in zip(own.tolist(), closes.tolist(), strict=True)]
-        return out.tolist()
+        out, before = np.empty(len(ids[0]) + len(ids[1]), np.int64), 0
+        for side, own in enumerate(ids):
+            count = len(self.sides[side].vocabulary.tokens)
+            place = np.arange(len(own)) + np.searchsorted(groups[1 - side], groups[side], side="right" if side else "left")
+            closes = np.append(groups[side][1:] != groups[side][:-1], True)[: len(own)]
+            out[place] = before + own + closes * count
+            before += 2 * count
+        return list(map(self.written.__getitem__, out.tolist()))
 
 
 def linked_tokens(texts: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
@@ -225,7 +237,6 @@ def linked_tokens(texts: DataFrame, byte_level: str, pieces: bytes) -> DataFrame
     files = texts.sparkSession.sparkContext.broadcast((byte_level, pieces))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         aligner = Aligner(ByteLevelTokenizer(files.value[0]), PieceTokenizer(files.value[1]))
         for batch in batches:
             _, bounds = text_bytes(batch.column(1))
