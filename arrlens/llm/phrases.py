@@ -1,14 +1,16 @@
 """Phrase mining: word sequences that occur together more often than their parts suggest.
 
 Frequent phrases are found by sampling, then counting.  A sample of the
-documents proposes phrases.  One pass over all documents counts, exactly, the
-proposed phrases and their negative border: every phrase that isn't proposed
-although all of its parts are.  If a phrase of the border turns out to be
-frequent, longer phrases may have been missed; further passes count what it
-adds to the border, until nothing new is frequent.
-
-The proposed phrases travel as a table of bits of fixed size, whatever their
-number.  Two phrases may share a bit: then more is counted than needed, never less.
+documents proposes phrases.  One pass over all documents counts the proposed
+phrases and their negative border: every phrase that isn't proposed although
+all of its parts are.  Phrases of the border that turn out to be frequent are
+proposed too, and further passes count what they add, until nothing new is
+frequent.
+
+Most of the border is rare, so it is counted by 64-bit marks; only proposed
+phrases travel as text.  Proposals are a table of bits of fixed size, whatever
+their number.  Two phrases may share a bit or a mark: then more is counted than
+needed, never less, and every phrase that is returned was counted by its text.
 """
 
 from __future__ import annotations
@@ -26,8 +28,8 @@ from pyspark.sql import functions as F
 from arrlens.llm.arrays import BYTE_VALUES, SequenceHash, mix, row_blocks, text_bytes
 from arrlens.llm.window_runs import stored
 
-BLOCK_BYTES = 1 << 22  # phrases are counted together in blocks of this size before they are shuffled
-COUNTS = "lang string, phrase binary, size int, mark long, times long"
+BLOCK_BYTES = 1 << 21  # phrases are counted together in blocks of this size before they are shuffled
+COUNTS = "mark long, lang string, phrase binary, times long"
 NO_LANGUAGE = "und"
 RANKING_PARTS = 64
 
@@ -81,9 +83,10 @@ def _text_marks(texts: pa.Array) -> np.ndarray:
 def _block_counts(
     data: np.ndarray, cuts: np.ndarray, languages: np.ndarray, names: pa.Array, longest: int, wanted: Proposals | None, counted: Proposals | None
 ) -> Iterator[pa.RecordBatch]:
-    """How often each phrase of one block occurs, for those that ``wanted`` covers and ``counted`` doesn't.
+    """How often each phrase of one block occurs, for those that ``wanted`` asks for and ``counted`` didn't yet.
 
-    Single words are always covered, a longer phrase if both phrases that are one word shorter are covered and proposed.
+    A single word is covered by any proposals, a longer phrase if both phrases
+    that are one word shorter are covered and proposed.
     """
     starts, ends, followed = _words(data, cuts)
     if not len(starts):
@@ -97,26 +100,20 @@ def _block_counts(
     def rows(at: np.ndarray, size: int, marks: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
         parts = [spelled.take(pa.array(words[at + i])) for i in range(size)] or [pa.array([b""] * len(at), pa.binary())]
         phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary()))
-        columns = [names.take(pa.array(languages[at])), phrases, pa.array(np.full(len(at), size, np.int32))]
-        return pa.RecordBatch.from_arrays(
-            [*columns, pa.array(marks.view(np.int64)), pa.array(times.astype(np.int64))], ["lang", "phrase", "size", "mark", "times"]
-        )
+        return _batch(marks, names.take(pa.array(languages[at])), phrases, times)
 
     _, first, codes, times = np.unique(languages * len(spelled) + words, return_index=True, return_inverse=True, return_counts=True)
     marks = mix(_text_marks(spelled)[words[first]] + _text_marks(names)[languages[first]] * _STEP)
-    done = np.full(len(marks), counted is not None)
+    covered = np.full(len(marks), counted is not None)
     places = np.arange(len(starts))
-    if counted is None:
+    if wanted and not counted:
         _, any_word, all_words = np.unique(languages, return_index=True, return_counts=True)
         yield rows(any_word, 0, np.zeros(len(any_word), np.uint64), all_words)
     for size in range(1, longest + 1):
         if size > 1:
             # A phrase is two that are one word shorter, side by side.
-            known = np.ones(len(marks), dtype=bool) if wanted is None else wanted.has(marks)
-            if counted is not None:
-                done &= counted.has(marks)
             code_at = np.full(len(starts) + 1, -1)
-            code_at[places] = np.where(known[codes], codes, -1)
+            code_at[places] = np.where(proposed[codes], codes, -1)
             places = places[(code_at[places] >= 0) & (code_at[places + 1] >= 0) & followed[places]]
             if not len(places):
                 return
@@ -124,16 +121,30 @@ def _block_counts(
                 code_at[places] * len(marks) + code_at[places + 1], return_index=True, return_inverse=True, return_counts=True
             )
             left, right = pairs // len(marks), pairs % len(marks)
-            marks, done = mix(marks[left] * _STEP + marks[right]), done[left] & done[right]
-        new = np.flatnonzero(~done)
-        if len(new):
-            yield rows(places[first[new]], size, marks[new], times[new])
+            marks, covered = mix(marks[left] * _STEP + marks[right]), before[left] & before[right]
+        # Proposed by now, and before.
+        proposed = wanted.has(marks) if wanted else np.ones(len(marks), dtype=bool)
+        before = covered & counted.has(marks) if counted else np.zeros(len(marks), dtype=bool)
+        if wanted:
+            spell = np.flatnonzero(proposed & ~before)
+            yield rows(places[first[spell]], size, marks[spell], times[spell])
+        border = np.flatnonzero(~proposed & ~covered if wanted else proposed)
+        unspelled = pa.nulls(len(border), pa.string()), pa.nulls(len(border), pa.binary())
+        yield _batch(marks[border], *unspelled, times[border])
+
+
+def _batch(marks: np.ndarray, languages: pa.Array, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array(marks.view(np.int64)), languages, phrases, pa.array(times.astype(np.int64))]
+    return pa.RecordBatch.from_arrays(columns, ["mark", "lang", "phrase", "times"])
 
 
 def count_phrases(texts: DataFrame, longest: int, wanted: Proposals | None = None, counted: Proposals | None = None) -> DataFrame:
-    """How often every phrase that ``wanted`` covers and ``counted`` doesn't occurs in ``texts`` (``lang``, ``text``).
+    """How often phrases occur in ``texts`` (``lang``, ``text``).
 
-    Without ``wanted`` every phrase is covered.  Without ``counted`` there is also a row of size 0 with the number of words.
+    Phrases proposed in ``wanted`` have their text, those of its border only a
+    mark.  What was so counted with the proposals ``counted`` is left out.
+    Without ``counted`` there is also an empty phrase, with the number of
+    words.  Without ``wanted`` every phrase is counted, by its mark.
     """
     context = texts.sparkSession.sparkContext
     wanted, counted = (p and context.broadcast(p) for p in (wanted, counted))
@@ -148,11 +159,16 @@ def count_phrases(texts: DataFrame, longest: int, wanted: Proposals | None = Non
             languages = names.indices.to_numpy()[np.minimum(np.searchsorted(bounds, cuts, side="right") - 1, batch.num_rows - 1)].astype(np.int64)
             for a, b in row_blocks(cuts, BLOCK_BYTES):
                 yield from _block_counts(
-                    data[cuts[a] : cuts[b]], cuts[a : b + 1] - cuts[a], languages[a:b], names.dictionary, longest, wanted and wanted.value, counted and counted.value
+                    data[cuts[a] : cuts[b]],
+                    cuts[a : b + 1] - cuts[a],
+                    languages[a:b],
+                    names.dictionary,
+                    longest,
+                    wanted and wanted.value,
+                    counted and counted.value,
                 )
 
-    totals = texts.select("lang", "text").mapInArrow(count, COUNTS).groupBy("lang", "phrase", "size", "mark")
-    return totals.agg(F.sum("times").alias("times"))
+    return texts.select("lang", "text").mapInArrow(count, COUNTS).groupBy("mark", "lang", "phrase").agg(F.sum("times").alias("times"))
 
 
 def frequent_phrases(
@@ -161,19 +177,23 @@ def frequent_phrases(
     """Every phrase of up to ``longest`` words that occurs ``least`` times in a language, with its exact count.
 
     About ``share`` of the documents propose phrases.  The result doesn't depend
-    on them, only the number of passes does, which is at most ``longest``.
+    on them, only the number of passes does, which is at most ``longest`` + 1.
+    The empty phrase stands for all words of a language.
     """
     texts = documents.select(F.coalesce(language_column, F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_column).alias("text"))
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    proposed = count_phrases(sample, longest - 1).where((F.col("size") > 0) & (F.col("times") >= max(2, int(least * share))))
-    wanted, counted = Proposals(np.zeros(table_bytes // 8, np.uint64)).joined_by(proposed), None
+    likely = count_phrases(sample, longest).where(F.col("times") >= max(2, int(least * share)))
+    wanted, counted = Proposals(np.zeros(table_bytes // 8, np.uint64)).joined_by(likely), None
     passes = []
     while True:
-        counts = count_phrases(texts, longest, wanted, counted).where((F.col("times") >= least) | (F.col("size") == 0))
+        counts = count_phrases(texts, longest, wanted, counted).where((F.col("times") >= least) | (F.col("phrase") == F.lit(b"")))
         passes.append(stored(counts, "frequent-phrases"))
-        wider = wanted.joined_by(passes[-1].where(F.col("size").between(1, longest - 1)))
+        wider = wanted.joined_by(passes[-1].where(F.col("phrase").isNull()))
         if np.array_equal(wider.bits, wanted.bits):
-            return reduce(DataFrame.unionByName, passes).select("lang", F.col("phrase").cast("string").alias("phrase"), "size", "times")
+            phrase = F.col("phrase").cast("string")
+            size = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ", -1)))
+            spelled = reduce(DataFrame.unionByName, passes).where(F.col("phrase").isNotNull())
+            return spelled.select("lang", phrase.alias("phrase"), size.alias("size"), "times")
         wanted, counted = wider, wanted
 
 
