@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from arrlens.llm.arrays import BYTE_VALUES, SequenceHash, mix, row_blocks, text_bytes
 from arrlens.llm.window_runs import stored
 
-BLOCK_BYTES = 1 << 21  # phrases are counted together in blocks of this size before they are shuffled
+BLOCK_BYTES = 1 << 20  # phrases are counted together in blocks of this size before they are shuffled
 COUNTS = "mark long, lang string, phrase binary, times long"
 NO_LANGUAGE = "und"
 RANKING_PARTS = 64
@@ -172,7 +172,7 @@ def count_phrases(texts: DataFrame, longest: int, wanted: Proposals | None = Non
 
 
 def frequent_phrases(
-    documents: DataFrame, least: int, longest: int, share: float = 0.2, table_bytes: int = 1 << 24, text_column: str = "text", language_column: str = "lang"
+    documents: DataFrame, least: int, longest: int, share: float = 0.2, table_bytes: int = 1 << 22, text_column: str = "text", language_column: str = "lang"
 ) -> DataFrame:
     """Every phrase of up to ``longest`` words that occurs ``least`` times in a language, with its exact count.
 
