@@ -41,6 +41,41 @@ def test_captions_and_formulas_are_part_of_the_article():
     assert main_text(page) == "Here a=2 holds.\nThe bar."
 
 
+ARTICLE = "<p>It is the first bar in the town that has a garden, and it was full on the day that it opened.</p>"
+
+
+def test_the_article_stays_in_common_surroundings():
+    for start, end in (
+        ('<article data-title="A hidden gem">', "</article>"),
+        ('<div title="the hidden truth">', "</div>"),
+        ('<div class="mt-2 hidden md:block">', "</div>"),
+        ('<form id="aspnetForm"><nav><a href=/>Home</a></nav>', "<input type=submit></form>"),
+        ("<form>", "</form>"),
+        ("<nav><ul><li><a href=/>Home</a></li></ul><article>", "</article>"),
+        ("<nav><a href=/>Home</a><main>", "</main>"),
+        ('<div id="search-engines-explained">', "</div>"),
+        ('<section class="social-policy">', "</section>"),
+    ):
+        assert main_text(f"<body>{start}{ARTICLE}{end}</body>") == ARTICLE[3:-4]
+
+
+def test_what_surrounds_the_article_goes():
+    talk = "<p>I was in this bar and it is the worst of all of the bars in the whole of the town.</p>"
+    for start, end in (
+        ('<article class="comment">', "</article>"),
+        ('<section id="commentList"><article>', "</article></section>"),
+        ("<form>", "<input name=mail></form>"),
+        ("<div hidden>", "</div>"),
+        ('<div HIDDEN="">', "</div>"),
+        ("<div style='color: red; display: none'>", "</div>"),
+        ('<div aria-hidden="true">', "</div>"),
+        ('<div class="share-buttons">', "</div>"),
+        ('<div class="site-footer">', "</div>"),
+        ('<div role="navigation">', "</div>"),
+    ):
+        assert main_text(f"<body><article>{ARTICLE}{ARTICLE}</article>{start}{talk}{end}</body>") == "\n".join([ARTICLE[3:-4]] * 2)
+
+
 def test_odd_pages(spark):
     odd = [(1, None, None), (2, "u", ""), (3, "u", "<"), (4, "u", "<p>Plain</p>"), (5, "u", "<script>x"), (5, "u", "a<b>c" * 20000)]
     got = extract_text(spark.createDataFrame(odd, "page_id long, url string, html string")).collect()
@@ -56,11 +91,12 @@ def test_each_stage_does_its_part(spark, sf0001):
     documents = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     item = spark.read.parquet(os.path.join(sf0001, "benchmark.parquet")).first().text
     shared = prose(100)
+    short = " ".join("".join(rng.choice("abcdefghij") for _ in range(3)) for _ in range(55))
     added = [
         (10_001, "123 456", None), (10_002, prose(200), None), (10_003, None, "en"), (10_004, prose(80) + " " + item, "en"),
         (10_005, prose(80) + " " + shared, "en"), (10_006, prose(90) + " " + shared, "en"),
     ]
-    added.append((10_007, added[1][1], None))
+    added += [(10_007, added[1][1], None), (10_008, f"{prose(80)} {short}", "en"), (10_009, f"{short} {prose(70)}", "en")]
     rows = spark.createDataFrame([(*a, None, 0) for a in added], documents.schema)
     kept = {}
     docs = documents.unionByName(rows)
@@ -69,10 +105,11 @@ def test_each_stage_does_its_part(spark, sf0001):
         kept[name] = {r.doc_id: r for r in docs.where("doc_id > 10000").collect()}
         if name != "source mix":
             assert docs.columns == documents.columns
-    assert set(kept["language"]) == {10_002, 10_004, 10_005, 10_006, 10_007}
-    assert set(kept["near duplicates"]) == {10_002, 10_004, 10_005, 10_006}
-    assert shared not in kept["repeated strings"][10_005].text and shared not in kept["repeated strings"][10_006].text
-    assert set(kept["benchmark passages"]) == {10_002, 10_005, 10_006}
+    assert set(kept["language"]) == {10_002, *range(10_004, 10_010)}
+    assert set(kept["near duplicates"]) == {10_002, 10_004, 10_005, 10_006, 10_008, 10_009}
+    for passage, holders in ((shared, (10_005, 10_006)), (short, (10_008, 10_009))):
+        assert all(len(passage) > 200 and passage not in kept["repeated strings"][i].text for i in holders)
+    assert set(kept["benchmark passages"]) == {10_002, 10_005, 10_006, 10_008, 10_009}
     assert docs.count() > 0 and {"position", "words", "pass"} <= set(docs.columns)
     cleaned = kept["benchmark passages"]
     assert kept["source mix"] and all(r.text == cleaned[i].text for i, r in kept["source mix"].items())
