@@ -46,18 +46,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take strings of 400 bytes that occur more than once out of the texts; every document stays."""
-    docs = with_row_key(docs)
-    kept = remove_repeated_strings(docs, length=400, id_column="row").select("row", F.try_validate_utf8("kept").alias("whole"), "kept")
-    text = F.coalesce("whole", F.make_valid_utf8("kept"))
-    return (
-        docs.select("row", "doc_id", "lang", "source")
-        .distinct()
-        .join(kept, "row")
-        .withColumn("text", text)
-        .withColumn("n_chars", F.char_length("text").cast("long"))
-        .select(*COLUMNS)
-    )
+    """Take strings of 200 bytes that occur more than once out of the texts; every document stays.
+
+    That is less than fifty words usually fill, so a passage of that length goes.
+    """
+    kept = remove_repeated_strings(with_row_key(docs), length=200, gram=50, id_column="row", keep=("doc_id", "lang", "source"))
+    text = F.coalesce(F.try_validate_utf8("kept"), F.make_valid_utf8("kept"))
+    return kept.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
