@@ -82,8 +82,13 @@ def multikey_sort(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return order, common
 
 
-def repeated_windows(texts: list[bytes], anchors: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text and place of every string of ``length`` bytes around an anchor that another text has too."""
+def repeated_windows(
+    texts: list[bytes], anchors: np.ndarray, length: int, gram: int, order: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Text and place of every string of ``length`` bytes around an anchor that another text has too.
+
+    With an ``order`` of the texts, only an earlier text counts.
+    """
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
     ends = np.cumsum(sizes)
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
@@ -91,7 +96,8 @@ def repeated_windows(texts: list[bytes], anchors: np.ndarray, length: int, gram:
     before, shared_before = multikey_sort(data[::-1], len(data) - (ends - sizes + anchors), anchors)
     which, where = [], []
     for back in range(length - gram + 1):
-        found = np.flatnonzero((anchors >= back) & (sizes - anchors >= length - back))
+        fits = (anchors >= back) & (sizes - anchors >= length - back)
+        found = np.flatnonzero(fits) if order is None else order[fits[order]]
         if len(found) < 2:
             continue
         right = np.empty(len(texts), dtype=np.int64)
@@ -101,19 +107,20 @@ def repeated_windows(texts: list[bytes], anchors: np.ndarray, length: int, gram:
         both = right[found] * (len(texts) + 1) + left[found]
         by = np.argsort(both, kind="stable")
         equal = both[by][1:] == both[by][:-1]
-        again = found[by[np.append(equal, False) | np.append(False, equal)]]
+        again = found[by[np.append(False, equal) if order is not None else np.append(equal, False) | np.append(False, equal)]]
         which.append(again)
         where.append(anchors[again] - back)
     none = np.zeros(0, np.int64)
     return np.concatenate([none, *which]), np.concatenate([none, *where])
 
 
-def _compared(packed: DataFrame, length: int, gram: int) -> DataFrame:
-    """Spans of windows of the lone texts that other texts have too."""
+def _compared(packed: DataFrame, length: int, gram: int, keep_first: bool) -> DataFrame:
+    """Spans of windows that other texts have too, of the lone texts, or of all where an earlier text has them."""
 
     def flagged(rows: list[dict]) -> pa.RecordBatch:
-        which, where = repeated_windows([r["text"] for r in rows], np.array([r["anchor"] - r["first"] for r in rows]), length, gram)
-        alone = np.array([r["alone"] for r in rows])[which]
+        order = np.lexsort([[r["anchor"] for r in rows], [r["doc"] for r in rows]]) if keep_first else None
+        which, where = repeated_windows([r["text"] for r in rows], np.array([r["anchor"] - r["first"] for r in rows]), length, gram, order)
+        alone = np.array([keep_first or r["alone"] for r in rows])[which]
         which, where = which[alone], where[alone]
         docs, firsts = (np.array([r[k] for r in rows], dtype=np.int64) for k in ("doc", "first"))
         by = np.lexsort((where, which))
@@ -156,12 +163,15 @@ def remove_repeated_strings(
     id_column: str = "doc_id",
     text_column: str = "text",
     keep: tuple[str, ...] = (),
+    keep_first: bool = False,
 ) -> DataFrame:
     """Every document without the bytes of strings that occur anywhere else too.
 
     A byte is removed if any ``length`` consecutive bytes around it, as they
     stand in the input, also start at another place, in the same document or
-    in another; every occurrence goes.  ``gram`` is the length of a minimiser.
+    in another; every occurrence goes.  With ``keep_first`` only a place in a
+    document with a smaller id, or further up in the same one, counts, so that
+    the first occurrence stays.  ``gram`` is the length of a minimiser.
 
     Returns the id, ``n_bytes``, ``n_removed``, ``n_spans`` (unbroken removed
     stretches) and ``kept``, the remaining bytes joined; as a stretch may begin
@@ -173,8 +183,11 @@ def remove_repeated_strings(
     """
     texts = separate_texts(documents, id_column, text_column, keep)
     shared, kinds = shared_runs(cut_runs(texts, byte_values, length, gram))
-    copies = shared.join(kinds.where("times > 1").select("gram", "run"), ["gram", "run"]).select("doc", "first", "windows")
-    spans = copies.unionByName(_compared(contested_texts(texts, kinds, _bytes_of, length - 1), length, gram))
+    copies = shared.join(kinds.where("times > 1").select("gram", "run", "at"), ["gram", "run"])
+    if keep_first:
+        copies = copies.where((F.col("doc") != F.col("at.doc")) | (F.col("first") != F.col("at.first")))
+    contested = contested_texts(texts, kinds, _bytes_of, length - 1)
+    spans = copies.select("doc", "first", "windows").unionByName(_compared(contested, length, gram, keep_first))
 
     def without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

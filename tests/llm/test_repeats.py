@@ -39,7 +39,7 @@ def brute_passages(rows, window):
     return found
 
 
-def brute_strings(rows, length):
+def brute_strings(rows, length, keep_first=False):
     places = defaultdict(list)
     data = [(r[1] or "").encode() for r in rows]
     for d, text in enumerate(data):
@@ -48,7 +48,7 @@ def brute_strings(rows, length):
     gone = defaultdict(set)
     for found in places.values():
         if len(found) > 1:
-            for d, i in found:
+            for d, i in sorted(found, key=lambda f: (rows[f[0]][0] is not None, rows[f[0]][0], f[1]))[int(keep_first) :]:
                 gone[d] |= set(range(i, i + length))
     out = {}
     for d, text in enumerate(data):
@@ -72,6 +72,12 @@ def test_strings_match_brute_force(spark, seed):
     assert {r[0]: (*r[1:4], bytes(r[4])) for r in got.collect()} == brute_strings(rows, 20)
 
 
+def test_the_first_of_equal_strings_can_stay(spark):
+    rows = made_up_rows(5)
+    got = remove_repeated_strings(spark.createDataFrame(rows, SCHEMA).repartition(5), length=20, gram=6, keep_first=True)
+    assert {r[0]: (*r[1:4], bytes(r[4])) for r in got.collect()} == brute_strings(rows, 20, keep_first=True)
+
+
 def test_empty_tables_and_repeated_rows(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(none).count() == 0
