@@ -108,7 +108,7 @@ def test_each_stage_does_its_part(spark, sf0001):
     assert set(kept["language"]) == {10_002, *range(10_004, 10_010)}
     assert set(kept["near duplicates"]) == {10_002, 10_004, 10_005, 10_006, 10_008, 10_009}
     for passage, holders in ((shared, (10_005, 10_006)), (short, (10_008, 10_009))):
-        assert all(len(passage) > 200 and passage not in kept["repeated strings"][i].text for i in holders)
+        assert len(passage) > 200 and sum(passage in kept["repeated strings"][i].text for i in holders) == 1
     assert set(kept["benchmark passages"]) == {10_002, 10_005, 10_006, 10_008, 10_009}
     assert docs.count() > 0 and {"position", "words", "pass"} <= set(docs.columns)
     cleaned = kept["benchmark passages"]
