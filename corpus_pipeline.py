@@ -46,11 +46,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take strings of 200 bytes that occur more than once out of the texts; every document stays.
+    """Take strings of 200 bytes that occur more than once out of all texts but one; every document stays.
 
-    That is less than fifty words usually fill, so a passage of that length goes.
+    That is less than fifty words usually fill, so a repeated passage of that
+    length goes.  One occurrence stays, so near copies don't empty each other.
     """
-    kept = remove_repeated_strings(with_row_key(docs), length=200, gram=50, id_column="row", keep=("doc_id", "lang", "source"))
+    kept = remove_repeated_strings(with_row_key(docs), length=200, gram=50, id_column="row", keep=("doc_id", "lang", "source"), keep_first=True)
     text = F.coalesce(F.try_validate_utf8("kept"), F.make_valid_utf8("kept"))
     return kept.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 
