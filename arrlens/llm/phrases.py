@@ -1,23 +1,24 @@
 """Phrase mining: word sequences that occur together more often than their parts suggest.
 
 Frequent phrases are found by sampling, then counting.  A sample of the
-documents proposes phrases.  One pass over all documents counts the proposed
-phrases and their negative border: every phrase that isn't proposed although
-all of its parts are.  Phrases of the border that turn out to be frequent are
-proposed too, and further passes count what they add, until nothing new is
-frequent.
-
-Most of the border is rare, so it is counted by 64-bit marks; only proposed
-phrases travel as text.  Proposals are a table of bits of fixed size, whatever
-their number.  Two phrases may share a bit or a mark: then more is counted than
-needed, never less, and every phrase that is returned was counted by its text.
+documents proposes phrases.  A pass over all documents counts their negative
+border: every phrase that isn't proposed although all of its parts are.
+Phrases of the border that turn out to be frequent are proposed too, and
+further passes count what they add to it, until nothing new is frequent.  Then
+the proposed phrases are counted by their text.
+
+Nearly all of the border is rare and there is much of it, so it travels as
+packed 32-bit marks, four bytes for each occurrence.  Proposals are a table of
+bits of fixed size, whatever their number.  Two phrases may share a bit or a
+mark: then more is counted than needed, never less, and every phrase that is
+returned was counted by its text.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ from arrlens.llm.arrays import BYTE_VALUES, SequenceHash, mix, row_blocks, text_
 from arrlens.llm.window_runs import stored
 
 BLOCK_BYTES = 1 << 20  # phrases are counted together in blocks of this size before they are shuffled
-COUNTS = "mark long, lang string, phrase binary, times long"
+PART_BYTES = 32 << 20  # marks are counted in parts that hold those of about so many bytes of text
+LEAST_PARTS = 1024
 NO_LANGUAGE = "und"
 RANKING_PARTS = 64
 
@@ -54,6 +56,7 @@ class Proposals:
         return (self.bits[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1)).astype(bool)
 
     def joined_by(self, phrases: DataFrame) -> Proposals:
+        """With the phrases of these marks."""
         place = F.col("mark").bitwiseAND(F.lit(len(self.bits) * 64 - 1))
         bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
         found = phrases.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
@@ -80,41 +83,66 @@ def _text_marks(texts: pa.Array) -> np.ndarray:
     return SequenceHash(BYTE_VALUES[data]).of(bounds[:-1], bounds[1:])
 
 
-def _block_counts(
-    data: np.ndarray, cuts: np.ndarray, languages: np.ndarray, names: pa.Array, longest: int, wanted: Proposals | None, counted: Proposals | None
-) -> Iterator[pa.RecordBatch]:
-    """How often each phrase of one block occurs, for those that ``wanted`` asks for and ``counted`` didn't yet.
-
-    A single word is covered by any proposals, a longer phrase if both phrases
-    that are one word shorter are covered and proposed.
+@dataclass
+class Block:
+    """The words of some texts, as numbers."""
+
+    languages: np.ndarray  # of each word, a place in ``names``
+    words: np.ndarray  # a place in ``spelled``
+    followed: np.ndarray  # whether the next word is in the same piece
+    names: pa.Array
+    spelled: pa.Array
+
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[Block]:
+    data, bounds = text_bytes(batch.column(1))
+    names = batch.column(0).dictionary_encode()
+    # Long texts are cut where a piece ends, so that no phrase is cut.
+    ends = [PIECE_END.search(data, int(i)) for i in range(BLOCK_BYTES, len(data), BLOCK_BYTES)]
+    cuts = np.union1d(bounds, np.array([e.end() for e in ends if e], dtype=np.int64))
+    languages = names.indices.to_numpy()[np.minimum(np.searchsorted(bounds, cuts, side="right") - 1, batch.num_rows - 1)].astype(np.int64)
+    for a, b in row_blocks(cuts, BLOCK_BYTES):
+        part, inner = data[cuts[a] : cuts[b]], cuts[a : b + 1] - cuts[a]
+        starts, ends, followed = _words(part, inner)
+        if len(starts):
+            letters = _LOWER[part][_IN_WORD[part]]
+            offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+            found = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
+            of_word = languages[a:b][np.searchsorted(inner, starts, side="right") - 1]
+            yield Block(of_word, found.indices.to_numpy(), followed, names.dictionary, found.dictionary)
+
+
+@dataclass
+class Phrases:
+    """The different phrases of one size in a block."""
+
+    size: int
+    first: np.ndarray  # where each begins for the first time
+    marks: np.ndarray
+    times: np.ndarray
+    proposed: np.ndarray
+    covered: np.ndarray  # whether an earlier pass has counted it
+
+
+def _phrases(block: Block, longest: int, wanted: Proposals | None, counted: Proposals | None) -> Iterator[Phrases]:
+    """Phrases whose parts are all proposed in ``wanted``, shorter ones first; without it, all are.
+
+    ``counted`` are the proposals of the pass before.  It covered every single
+    word, and a longer phrase if both phrases that are one word shorter were
+    covered and proposed.
     """
-    starts, ends, followed = _words(data, cuts)
-    if not len(starts):
-        return
-    languages = languages[np.searchsorted(cuts, starts, side="right") - 1]
-    letters = _LOWER[data][_IN_WORD[data]]
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
-    found = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
-    spelled, words = found.dictionary, found.indices.to_numpy()
-
-    def rows(at: np.ndarray, size: int, marks: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-        parts = [spelled.take(pa.array(words[at + i])) for i in range(size)] or [pa.array([b""] * len(at), pa.binary())]
-        phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary()))
-        return _batch(marks, names.take(pa.array(languages[at])), phrases, times)
-
-    _, first, codes, times = np.unique(languages * len(spelled) + words, return_index=True, return_inverse=True, return_counts=True)
-    marks = mix(_text_marks(spelled)[words[first]] + _text_marks(names)[languages[first]] * _STEP)
+    _, first, codes, times = np.unique(
+        block.languages * len(block.spelled) + block.words, return_index=True, return_inverse=True, return_counts=True
+    )
+    marks = mix(_text_marks(block.spelled)[block.words[first]] + _text_marks(block.names)[block.languages[first]] * _STEP)
     covered = np.full(len(marks), counted is not None)
-    places = np.arange(len(starts))
-    if wanted and not counted:
-        _, any_word, all_words = np.unique(languages, return_index=True, return_counts=True)
-        yield rows(any_word, 0, np.zeros(len(any_word), np.uint64), all_words)
+    places = np.arange(len(block.words))
     for size in range(1, longest + 1):
         if size > 1:
             # A phrase is two that are one word shorter, side by side.
-            code_at = np.full(len(starts) + 1, -1)
+            code_at = np.full(len(block.words) + 1, -1)
             code_at[places] = np.where(proposed[codes], codes, -1)
-            places = places[(code_at[places] >= 0) & (code_at[places + 1] >= 0) & followed[places]]
+            places = places[(code_at[places] >= 0) & (code_at[places + 1] >= 0) & block.followed[places]]
             if not len(places):
                 return
             pairs, first, codes, times = np.unique(
@@ -122,53 +150,71 @@ def _block_counts(
             )
             left, right = pairs // len(marks), pairs % len(marks)
             marks, covered = mix(marks[left] * _STEP + marks[right]), before[left] & before[right]
-        # Proposed by now, and before.
         proposed = wanted.has(marks) if wanted else np.ones(len(marks), dtype=bool)
         before = covered & counted.has(marks) if counted else np.zeros(len(marks), dtype=bool)
-        if wanted:
-            spell = np.flatnonzero(proposed & ~before)
-            yield rows(places[first[spell]], size, marks[spell], times[spell])
-        border = np.flatnonzero(~proposed & ~covered if wanted else proposed)
-        unspelled = pa.nulls(len(border), pa.string()), pa.nulls(len(border), pa.binary())
-        yield _batch(marks[border], *unspelled, times[border])
+        yield Phrases(size, places[first], marks, times, proposed, covered)
 
 
-def _batch(marks: np.ndarray, languages: pa.Array, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array(marks.view(np.int64)), languages, phrases, pa.array(times.astype(np.int64))]
-    return pa.RecordBatch.from_arrays(columns, ["mark", "lang", "phrase", "times"])
+def _packed(marks: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Marks by part, the lower 32 bits of each."""
+    marks = np.sort(marks & np.uint64((parts << 32) - 1))
+    part = (marks >> np.uint64(32)).astype(np.int32)
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    offsets = (4 * np.append(first, len(marks))).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(marks.astype(np.uint32))])
+    return pa.RecordBatch.from_arrays([pa.array(part[first]), packed], ["part", "marks"])
 
 
-def count_phrases(texts: DataFrame, longest: int, wanted: Proposals | None = None, counted: Proposals | None = None) -> DataFrame:
-    """How often phrases occur in ``texts`` (``lang``, ``text``).
+def frequent_marks(
+    texts: DataFrame, least: int, longest: int, parts: int, wanted: Proposals | None = None, counted: Proposals | None = None
+) -> DataFrame:
+    """Marks (``mark``) of phrases in ``texts`` (``lang``, ``text``) that occur at least ``least`` times.
 
-    Phrases proposed in ``wanted`` have their text, those of its border only a
-    mark.  What was so counted with the proposals ``counted`` is left out.
-    Without ``counted`` there is also an empty phrase, with the number of
-    words.  Without ``wanted`` every phrase is counted, by its mark.
+    With proposals only those of their border, without what the pass that had
+    the proposals ``counted`` has counted already.  ``parts`` is a power of two.
     """
     context = texts.sparkSession.sparkContext
     wanted, counted = (p and context.broadcast(p) for p in (wanted, counted))
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in _blocks(batch):
+                border = []
+                for found in _phrases(block, longest, wanted and wanted.value, counted and counted.value):
+                    rows = np.flatnonzero(~found.proposed & ~found.covered) if wanted else slice(None)
+                    # Whether there are more than enough makes no difference.
+                    border.append(np.repeat(found.marks[rows], np.minimum(found.times[rows], least)))
+                yield _packed(np.concatenate(border), parts)
+
+    def frequent(group: pa.Table) -> pa.Table:
+        data, _ = text_bytes(group["marks"].combine_chunks())
+        marks, times = np.unique(data.view(np.uint32), return_counts=True)
+        return pa.table({"mark": marks[times >= least].astype(np.int64) | group["part"][0].as_py() << 32})
+
+    return texts.select("lang", "text").mapInArrow(pack, "part int, marks binary").groupBy("part").applyInArrow(frequent, "mark long")
+
+
+def count_phrases(texts: DataFrame, longest: int, wanted: Proposals) -> DataFrame:
+    """How often the proposed phrases occur in ``texts`` (``lang``, ``text``); an empty phrase has the number of words."""
+    wanted = texts.sparkSession.sparkContext.broadcast(wanted)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = text_bytes(batch.column(1))
-            names = batch.column(0).dictionary_encode()
-            # Long texts are cut where a piece ends, so that no phrase is cut.
-            ends = [PIECE_END.search(data, int(i)) for i in range(BLOCK_BYTES, len(data), BLOCK_BYTES)]
-            cuts = np.union1d(bounds, np.array([e.end() for e in ends if e], dtype=np.int64))
-            languages = names.indices.to_numpy()[np.minimum(np.searchsorted(bounds, cuts, side="right") - 1, batch.num_rows - 1)].astype(np.int64)
-            for a, b in row_blocks(cuts, BLOCK_BYTES):
-                yield from _block_counts(
-                    data[cuts[a] : cuts[b]],
-                    cuts[a : b + 1] - cuts[a],
-                    languages[a:b],
-                    names.dictionary,
-                    longest,
-                    wanted and wanted.value,
-                    counted and counted.value,
-                )
-
-    return texts.select("lang", "text").mapInArrow(count, COUNTS).groupBy("mark", "lang", "phrase").agg(F.sum("times").alias("times"))
+            for block in _blocks(batch):
+                _, first, times = np.unique(block.languages, return_index=True, return_counts=True)
+                yield _spelled(block, first, 0, times)
+                for found in _phrases(block, longest, wanted.value, None):
+                    yield _spelled(block, found.first[found.proposed], found.size, found.times[found.proposed])
+
+    counts = texts.select("lang", "text").mapInArrow(count, "lang string, phrase binary, size int, times long")
+    return counts.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times"))
+
+
+def _spelled(block: Block, first: np.ndarray, size: int, times: np.ndarray) -> pa.RecordBatch:
+    parts = [block.spelled.take(pa.array(block.words[first + i])) for i in range(size)] or [pa.array([b""] * len(first), pa.binary())]
+    phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary()))
+    columns = [block.names.take(pa.array(block.languages[first])), phrases, pa.array(np.full(len(first), size, np.int32)), pa.array(times)]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "times"])
 
 
 def frequent_phrases(
@@ -181,20 +227,19 @@ def frequent_phrases(
     The empty phrase stands for all words of a language.
     """
     texts = documents.select(F.coalesce(language_column, F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_column).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    parts = max(LEAST_PARTS, 1 << (size // PART_BYTES).bit_length())
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    likely = count_phrases(sample, longest).where(F.col("times") >= max(2, int(least * share)))
+    likely = frequent_marks(sample, max(2, int(least * share)), longest, parts)
     wanted, counted = Proposals(np.zeros(table_bytes // 8, np.uint64)).joined_by(likely), None
-    passes = []
-    while True:
-        counts = count_phrases(texts, longest, wanted, counted).where((F.col("times") >= least) | (F.col("phrase") == F.lit(b"")))
-        passes.append(stored(counts, "frequent-phrases"))
-        wider = wanted.joined_by(passes[-1].where(F.col("phrase").isNull()))
+    # The n-th pass leaves no frequent phrase of n words out.
+    for _ in range(longest):
+        wider = wanted.joined_by(frequent_marks(texts, least, longest, parts, wanted, counted))
         if np.array_equal(wider.bits, wanted.bits):
-            phrase = F.col("phrase").cast("string")
-            size = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ", -1)))
-            spelled = reduce(DataFrame.unionByName, passes).where(F.col("phrase").isNotNull())
-            return spelled.select("lang", phrase.alias("phrase"), size.alias("size"), "times")
+            break
         wanted, counted = wider, wanted
+    counts = count_phrases(texts, longest, wanted).where((F.col("times") >= least) | (F.col("size") == 0))
+    return stored(counts.withColumn("phrase", F.col("phrase").cast("string")), "frequent-phrases")
 
 
 def _part(first: Column, count: Column) -> Column:
