@@ -36,12 +36,9 @@ NO_LANGUAGE = "und"
 RANKING_PARTS = 64
 
 PIECE_END = re.compile(rb"[.,;:!?\n\v\f\r]")
-_IN_WORD = np.ones(256, dtype=bool)
-_IN_WORD[[*b" \t.,;:!?\n\v\f\r"]] = False
-_ENDS_PIECE = np.zeros(256, dtype=bool)
-_ENDS_PIECE[[*b".,;:!?\n\v\f\r"]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+_BETWEEN, _WORD, _END = range(3)
+#: What each byte is: between words, in a word or the end of a piece.
+_KINDS = bytes(_BETWEEN if c in b" \t" else _END if c in b".,;:!?\n\v\f\r" else _WORD for c in range(256))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -65,17 +62,21 @@ class Proposals:
         return Proposals(bits)
 
 
-def _words(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and whether the next word follows in the same piece."""
-    solid = np.zeros(len(data) + 2, dtype=bool)
-    solid[1:-1] = _IN_WORD[data]
+def _words(data: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All words in lower case, their starts, and whether the next word follows in the same piece."""
+    text = data.tobytes()
+    kinds = np.frombuffer(text.translate(_KINDS), np.uint8)
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[cuts] = True
-    starts = np.flatnonzero(solid[1:-1] & (~solid[:-2] | edge[:-1]))
-    ends = np.flatnonzero(solid[1:-1] & (~solid[2:] | edge[1:])) + 1
-    breaks = np.union1d(np.flatnonzero(_ENDS_PIECE[data]), cuts)
-    piece = np.searchsorted(breaks, starts, side="right")
-    return starts, ends, np.append(piece[1:] == piece[:-1], False) if len(starts) else np.zeros(0, dtype=bool)
+    solid = np.zeros(len(data) + 2, dtype=bool)
+    inside = np.equal(kinds, _WORD, out=solid[1:-1])
+    starts = np.flatnonzero(inside & (~solid[:-2] | edge[:-1]))
+    ends = np.flatnonzero(inside & (~solid[2:] | edge[1:])) + 1
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+    letters = np.frombuffer(text.lower(), np.uint8)[inside]
+    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    piece = np.cumsum((kinds == _END) | edge[:-1], dtype=np.int32)[starts]
+    return words, starts, np.append(piece[1:] == piece[:-1], False)[: len(starts)]
 
 
 def _text_marks(texts: pa.Array) -> np.ndarray:
@@ -103,11 +104,9 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[Block]:
     languages = names.indices.to_numpy()[np.minimum(np.searchsorted(bounds, cuts, side="right") - 1, batch.num_rows - 1)].astype(np.int64)
     for a, b in row_blocks(cuts, BLOCK_BYTES):
         part, inner = data[cuts[a] : cuts[b]], cuts[a : b + 1] - cuts[a]
-        starts, ends, followed = _words(part, inner)
+        words, starts, followed = _words(part, inner)
         if len(starts):
-            letters = _LOWER[part][_IN_WORD[part]]
-            offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
-            found = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
+            found = words.dictionary_encode()
             of_word = languages[a:b][np.searchsorted(inner, starts, side="right") - 1]
             yield Block(of_word, found.indices.to_numpy(), followed, names.dictionary, found.dictionary)
 
@@ -117,13 +116,21 @@ class Phrases:
     """The different phrases of one size in a block."""
 
     size: int
-    first: np.ndarray  # where each begins for the first time
+    at: np.ndarray  # where each begins, at one of its places
     marks: np.ndarray
     times: np.ndarray
     proposed: np.ndarray
     covered: np.ndarray  # whether an earlier pass has counted it
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys, a place of each, which of them stands at each place, and how often each occurs."""
+    found, codes, times = np.unique(keys, return_inverse=True, return_counts=True)
+    at = np.empty(len(found), dtype=np.int64)
+    at[codes] = np.arange(len(keys))  # any place does, so the sort needn't keep their order
+    return found, at, codes, times
+
+
 def _phrases(block: Block, longest: int, wanted: Proposals | None, counted: Proposals | None) -> Iterator[Phrases]:
     """Phrases whose parts are all proposed in ``wanted``, shorter ones first; without it, all are.
 
@@ -131,10 +138,8 @@ def _phrases(block: Block, longest: int, wanted: Proposals | None, counted: Prop
     word, and a longer phrase if both phrases that are one word shorter were
     covered and proposed.
     """
-    _, first, codes, times = np.unique(
-        block.languages * len(block.spelled) + block.words, return_index=True, return_inverse=True, return_counts=True
-    )
-    marks = mix(_text_marks(block.spelled)[block.words[first]] + _text_marks(block.names)[block.languages[first]] * _STEP)
+    _, at, codes, times = _distinct(block.languages * len(block.spelled) + block.words)
+    marks = mix(_text_marks(block.spelled)[block.words[at]] + _text_marks(block.names)[block.languages[at]] * _STEP)
     covered = np.full(len(marks), counted is not None)
     places = np.arange(len(block.words))
     for size in range(1, longest + 1):
@@ -145,14 +150,12 @@ def _phrases(block: Block, longest: int, wanted: Proposals | None, counted: Prop
             places = places[(code_at[places] >= 0) & (code_at[places + 1] >= 0) & block.followed[places]]
             if not len(places):
                 return
-            pairs, first, codes, times = np.unique(
-                code_at[places] * len(marks) + code_at[places + 1], return_index=True, return_inverse=True, return_counts=True
-            )
+            pairs, at, codes, times = _distinct(code_at[places] * len(marks) + code_at[places + 1])
             left, right = pairs // len(marks), pairs % len(marks)
             marks, covered = mix(marks[left] * _STEP + marks[right]), before[left] & before[right]
         proposed = wanted.has(marks) if wanted else np.ones(len(marks), dtype=bool)
         before = covered & counted.has(marks) if counted else np.zeros(len(marks), dtype=bool)
-        yield Phrases(size, places[first], marks, times, proposed, covered)
+        yield Phrases(size, places[at], marks, times, proposed, covered)
 
 
 def _packed(marks: np.ndarray, parts: int) -> pa.RecordBatch:
@@ -204,17 +207,18 @@ def count_phrases(texts: DataFrame, longest: int, wanted: Proposals) -> DataFram
                 _, first, times = np.unique(block.languages, return_index=True, return_counts=True)
                 yield _spelled(block, first, 0, times)
                 for found in _phrases(block, longest, wanted.value, None):
-                    yield _spelled(block, found.first[found.proposed], found.size, found.times[found.proposed])
+                    yield _spelled(block, found.at[found.proposed], found.size, found.times[found.proposed])
 
-    counts = texts.select("lang", "text").mapInArrow(count, "lang string, phrase binary, size int, times long")
-    return counts.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times"))
+    counts = texts.select("lang", "text").mapInArrow(count, "lang string, phrase binary, times long")
+    return counts.groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
 
 
 def _spelled(block: Block, first: np.ndarray, size: int, times: np.ndarray) -> pa.RecordBatch:
     parts = [block.spelled.take(pa.array(block.words[first + i])) for i in range(size)] or [pa.array([b""] * len(first), pa.binary())]
     phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary()))
-    columns = [block.names.take(pa.array(block.languages[first])), phrases, pa.array(np.full(len(first), size, np.int32)), pa.array(times)]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "times"])
+    return pa.RecordBatch.from_arrays(
+        [block.names.take(pa.array(block.languages[first])), phrases, pa.array(times)], ["lang", "phrase", "times"]
+    )
 
 
 def frequent_phrases(
@@ -238,8 +242,10 @@ def frequent_phrases(
         if np.array_equal(wider.bits, wanted.bits):
             break
         wanted, counted = wider, wanted
-    counts = count_phrases(texts, longest, wanted).where((F.col("times") >= least) | (F.col("size") == 0))
-    return stored(counts.withColumn("phrase", F.col("phrase").cast("string")), "frequent-phrases")
+    counts = count_phrases(texts, longest, wanted).where((F.col("times") >= least) | (F.col("phrase") == F.lit(b"")))
+    phrase = F.col("phrase").cast("string")
+    words = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ", -1)))
+    return stored(counts.select("lang", phrase.alias("phrase"), words.alias("size"), "times"), "frequent-phrases")
 
 
 def _part(first: Column, count: Column) -> Column:
