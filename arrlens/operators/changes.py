@@ -33,12 +33,3 @@ def merge_subscription_updates(records: DataFrame, updates: DataFrame) -> DataFr
     untouched = records.join(winners.select("subscription_id"), "subscription_id", "left_anti")
     upserts = winners.where(F.col("change_type") != "delete").select(*RAW_COLUMNS)
     return untouched.select(*RAW_COLUMNS).unionByName(upserts)
-
-
-def changed_accounts(records: DataFrame, updates: DataFrame) -> DataFrame:
-    """Accounts whose rows the feed touches: owners of replaced or deleted rows
-    and owners named by the feed itself (null accounts included)."""
-    ids = updates.select("subscription_id").distinct()
-    before = records.join(ids, "subscription_id", "left_semi").select("account_id")
-    after = updates.where(F.col("change_type") != "delete").select("account_id")
-    return before.unionByName(after).distinct()

@@ -412,10 +412,8 @@ def stream_monthly_arr_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_changed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact of the raw records, then refresh it with the change feed."""
-    records = _raw(spark, data_dir)
-    refresh.store_fact(records, REFRESH_DATABASE)
-    return refresh.refresh_changed_accounts(records, read_subscription_updates(spark, data_dir), REFRESH_DATABASE)
+    """Refresh the stored fact with the records and the change feed; only the first run builds all of it."""
+    return refresh.refresh_changed_accounts(_raw(spark, data_dir), read_subscription_updates(spark, data_dir), REFRESH_DATABASE)
 
 
 def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:

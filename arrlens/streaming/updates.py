@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from arrlens.operators.changes import changed_accounts, merge_subscription_updates
+from arrlens.operators.changes import merge_subscription_updates
 from arrlens.operators.quality import DEFAULT_AUDIT_RULES, AuditRule
 from arrlens.functions.columns import normalized_arr
 from arrlens.operators.staging import staging_condition
-from arrlens.plans.refresh import FACT_TABLE, refresh_accounts, store_fact
+from arrlens.plans.refresh import FACT_TABLE, refresh_fact
 from arrlens.sources.files import child_names
 from arrlens.sources.schemas import FACT_COLUMNS, RAW_COLUMNS, SUBSCRIPTION_UPDATE_SCHEMA
 from arrlens.sources.tables import table_path
@@ -252,21 +252,16 @@ def stream_monthly_arr_fact(
     """Keep the stored fact table current while the feed streams in.
 
     The first batch builds the table; each later one recomputes only the
-    account buckets that it touches.  Both start from the records and the
+    account buckets that it changes.  Each starts from the records and all
     changes so far, so a batch that runs again after a stop gives the same table.
     """
     state = ChangeState(spark, paths.sink)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = merge_subscription_updates(records, state.changes(batch_id))
         state.apply(batch, batch_id)
-        merged = merge_subscription_updates(records, state.changes())
-        if batch_id == 0:
-            store_fact(merged, database)
-        else:
-            refresh_accounts(earlier, merged, changed_accounts(earlier, batch), database)
+        refresh_fact(merge_subscription_updates(records, state.changes()), database)
 
     run_to_end(start_batch_writer(read_update_stream(spark, data_dir, max_files_per_trigger), paths, write))
     if state.changes().isEmpty():
-        store_fact(records, database)
+        refresh_fact(records, database)
     return spark.table(f"{database}.{FACT_TABLE}").select(*FACT_COLUMNS)

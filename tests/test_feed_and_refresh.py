@@ -95,14 +95,34 @@ def test_a_replayed_batch_adds_nothing(spark, sf0001):
     assert spark.read.parquet(root).count() == rows.select("update_id").distinct().count()
 
 
-def test_refresh_restores_a_bucket_lost_in_a_stop(spark, sf0001):
+def test_refresh_rewrites_only_what_changed(spark, sf0001):
     records, updates = read_subscription_records(spark, sf0001), read_subscription_updates(spark, sf0001)
-    refresh.store_fact(records, "refresh_after_stop", buckets=8)
-    refresh.refresh_changed_accounts(records, updates, "refresh_after_stop", buckets=8)
-    spark.sql("ALTER TABLE refresh_after_stop.fct_monthly_arr DROP PARTITION (account_bucket = 3)")
-    again = refresh.refresh_changed_accounts(records, updates, "refresh_after_stop", buckets=8)
-    full = monthly_arr_fact(stage_subscriptions(merge_subscription_updates(records, updates))).select(*FACT_COLUMNS)
-    assert same_rows(again, full)
+    database = "refreshed_by_bucket"
+    merged = merge_subscription_updates(records, updates)
+    assert len(refresh.refresh_fact(merged, database, buckets=8)) == 8
+    assert refresh.refresh_fact(merged, database, buckets=8) == []
+    # A bucket lost in a stop comes back.
+    spark.sql(f"ALTER TABLE {database}.fct_monthly_arr DROP PARTITION (account_bucket = 3)")
+    assert refresh.refresh_fact(merged, database, buckets=8) == [3]
+    # One account more (made up): one bucket.
+    more = spark.createDataFrame([period(7, "made-up", date(2024, 1, 5), date(2024, 6, 4), 12.5)], RAW_SUBSCRIPTION_SCHEMA)
+    assert len(refresh.refresh_fact(merged.unionByName(more), database, buckets=8)) == 1
+    full = monthly_arr_fact(stage_subscriptions(merged.unionByName(more))).select(*FACT_COLUMNS)
+    assert same_rows(spark.table(f"{database}.fct_monthly_arr").select(*FACT_COLUMNS), full)
+    # Back to the feed's own state.
+    again = refresh.refresh_changed_accounts(records, updates, database, buckets=8)
+    assert same_rows(again, monthly_arr_fact(stage_subscriptions(merged)).select(*FACT_COLUMNS))
+
+
+def test_refresh_empties_buckets_and_follows_the_calendar(spark):
+    """Made-up accounts; the one with the latest end date leaves, so every account's calendar moves."""
+    rows = [period(i, f"p{i}", date(2024, 1, 5), date(2024, 8, 4), 10.0 * i) for i in range(1, 9)]
+    rows.append(period(9, "last", date(2024, 1, 5), date(2025, 3, 4), 5.0))
+    for kept in (rows, rows[:-1], rows[:2], [], rows[:3]):
+        records = spark.createDataFrame(kept, RAW_SUBSCRIPTION_SCHEMA)
+        refresh.refresh_fact(records, "refreshed_to_empty", buckets=4)
+        full = monthly_arr_fact(stage_subscriptions(records)).select(*FACT_COLUMNS)
+        assert same_rows(spark.table("refreshed_to_empty.fct_monthly_arr").select(*FACT_COLUMNS), full)
 
 
 def period(account, key, start, end, arr, product="Desktop"):
