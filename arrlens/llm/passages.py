@@ -4,7 +4,8 @@ Windows of consecutive words are grouped by minimiser.  Consecutive windows
 with the same minimiser travel as one packed string to the bucket of that
 minimiser; there they are unpacked and sorted, so that equal windows lie side
 by side and all but the first can be told exactly.  The sort is Spark's own
-and spills to disk, so a bucket may be larger than memory.
+and spills to disk, so a bucket may be larger than memory.  The strings of a
+very common minimiser are not brought together but compared by hashes.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 
 from arrlens.llm.arrays import covered
 from arrlens.llm.window_runs import (
+    contested_grams,
     contested_texts,
     cut_runs,
     separate_texts,
     shared_runs,
     span_places,
+    spread_repeats,
     with_spans,
     word_values,
 )
@@ -91,7 +94,11 @@ def remove_repeated_passages(
         .where((F.col("doc") != F.col("at.doc")) | (F.col("first") != F.col("at.first")))
         .select("doc", "first", "windows")
     )
-    spans = copies.unionByName(_later_windows(contested_texts(texts, kinds, _words_of, window - 1), window))
+    several, many = contested_grams(kinds)
+    spans = copies.unionByName(_later_windows(contested_texts(texts, kinds, several, _words_of, window - 1), window))
+    if many is not None:
+        common = contested_texts(texts, kinds, many, _words_of, window - 1)
+        spans = spans.unionByName(spread_repeats(common, word_values, window, gram, keep_first=True))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,7 +8,8 @@ reversed texts before them, by multikey quicksort and notes how many leading
 bytes neighbours share.  Two strings around minimisers are then equal exactly
 if both their halves stay together in the sorted orders.  Suffixes with equal
 leading bytes never lie in different buckets, so no string can match across a
-boundary.
+boundary.  Where very many suffixes have equal leading bytes, they are not
+brought together but compared by hashes.
 """
 
 from __future__ import annotations
@@ -23,11 +24,13 @@ from pyspark.sql import functions as F
 from arrlens.llm.arrays import covered
 from arrlens.llm.window_runs import (
     byte_values,
+    contested_grams,
     contested_texts,
     cut_runs,
     separate_texts,
     shared_runs,
     span_places,
+    spread_repeats,
     with_spans,
 )
 
@@ -186,8 +189,12 @@ def remove_repeated_strings(
     copies = shared.join(kinds.where("times > 1").select("gram", "run", "at"), ["gram", "run"])
     if keep_first:
         copies = copies.where((F.col("doc") != F.col("at.doc")) | (F.col("first") != F.col("at.first")))
-    contested = contested_texts(texts, kinds, _bytes_of, length - 1)
+    several, many = contested_grams(kinds)
+    contested = contested_texts(texts, kinds, several, _bytes_of, length - 1)
     spans = copies.select("doc", "first", "windows").unionByName(_compared(contested, length, gram, keep_first))
+    if many is not None:
+        common = contested_texts(texts, kinds, many, _bytes_of, length - 1)
+        spans = spans.unionByName(spread_repeats(common, byte_values, length, gram, keep_first))
 
     def without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,6 +8,8 @@
    a passage with millions of copies is one row from each task.
 4. Only where one minimiser stands in different surroundings must texts be
    compared.  One text of each kind is cut from its document for that.
+5. A minimiser with very many surroundings is too much for one task.  Its texts
+   are compared range by range instead (see ``spread_repeats``).
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ BLOCK_BYTES = 1 << 17  # small enough for the processor cache
 RUN = "doc long, gram long, run long, first long, windows long, anchor long"
 #: Stands for a null document id, so that such rows are kept and joined like others.
 NO_ID = -(1 << 63)
+#: Texts around one minimiser that may meet in a task; with more of them, they are spread over all tasks.
+MOST_TOGETHER = 20_000
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -90,14 +94,20 @@ def shared_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return shared, stored(kinds, "run-kinds")
 
 
-def contested_texts(texts: DataFrame, kinds: DataFrame, cut_text: Callable, extra: int) -> DataFrame:
-    """One text for each kind of run whose minimiser also occurs in runs of another kind.
+def contested_grams(kinds: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The minimisers that occur in runs of several kinds, and apart from them those in very many, if there are any."""
+    several = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    many = several.where(F.col("kinds") > MOST_TOGETHER).select("gram")
+    return several.where(F.col("kinds") <= MOST_TOGETHER).select("gram"), None if many.isEmpty() else many
+
+
+def contested_texts(texts: DataFrame, kinds: DataFrame, grams: DataFrame, cut_text: Callable, extra: int) -> DataFrame:
+    """One text for each kind of run that has one of the minimisers ``grams``.
 
     ``cut_text(data, first, count)`` returns that many values of one document.
     """
-    several = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("gram")
     wanted = (
-        kinds.join(several, "gram")
+        kinds.join(grams, "gram")
         .select("at.*", "gram", (F.col("times") == 1).alias("alone"))
         .groupBy("doc")
         .agg(F.collect_list(F.struct("gram", "first", "windows", "anchor", "alone")).alias("runs"))
@@ -118,6 +128,67 @@ def contested_texts(texts: DataFrame, kinds: DataFrame, cut_text: Callable, extr
     )
 
 
+def _ranges(packed: DataFrame, values: Callable, window: int, step: int) -> DataFrame:
+    """The windows ``first`` to ``first + windows`` of each text in ranges of up to ``step``, by their distance to the minimiser.
+
+    ``hull`` is the hash of all values in the range, and ``core`` that of the
+    values that every window at such distances has.
+    """
+    names = ["doc", "gram", "anchor", "first", "windows", "hull", "core"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "gram", "anchor", "first", "windows", "start")}
+            data, bounds = text_bytes(batch.column("text"))
+            for a, b in row_blocks(bounds, BLOCK_BYTES):
+                doc, gram, anchor, first, windows, start = (c[a:b] for c in columns.values())
+                sequence, begins = values(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a])
+                hashes = SequenceHash(sequence)
+                row = np.repeat(np.arange(b - a), windows)
+                place = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows) + first[row]
+                distance = (anchor[row] - place) // step
+                new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (distance[1:] != distance[:-1])))
+                count = np.diff(np.append(new, len(row)))
+                row, place, distance = row[new], place[new], distance[new]
+                moved = begins[row] - start[row]  # from places in the document to places in the sequence
+                hull = hashes.of(place + moved, place + moved + count - 1 + window)
+                middle = anchor[row] + moved - step * distance
+                core = hashes.of(middle, middle - step + 1 + window)
+                found = [doc[row], gram[row], anchor[row], place, count, hull.view(np.int64), core.view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names)
+
+    chosen = packed.select("doc", "gram", "anchor", "first", "windows", "start", "text")
+    return chosen.mapInArrow(cut, ", ".join(f"{c} long" for c in names))
+
+
+def spread_repeats(packed: DataFrame, values: Callable, window: int, gram: int, keep_first: bool) -> DataFrame:
+    """Spans of the windows in the texts that another text has too, or with ``keep_first`` an earlier one.
+
+    Texts around one minimiser are never brought together.  Their windows are
+    cut into ranges; equal ranges are found by their hashes, together with that
+    of the minimiser.  Of different ranges only those with an equal core can
+    share a window, and these alone are compared window by window.
+    """
+
+    def repeats(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
+        ranges = stored(ranges, "window-ranges")
+        kinds = ranges.groupBy("gram", "hull").agg(
+            F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "first", "windows", "anchor", "core")).alias("at")
+        )
+        kinds = stored(kinds, "range-kinds")
+        again = ranges.join(kinds.where("times > 1").select("gram", "hull", "at"), ["gram", "hull"])
+        if keep_first:
+            again = again.where((F.col("doc") != F.col("at.doc")) | (F.col("first") != F.col("at.first")))
+        return again.select("doc", "first", "windows"), kinds.select("gram", "at.*")
+
+    packed = stored(packed.withColumn("start", F.col("first")), "common-texts")
+    whole, kinds = repeats(_ranges(packed, values, window, max(1, round((window - gram + 1) ** 0.5))))
+    cores = kinds.groupBy("gram", "core").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("gram", "core")
+    unsettled = kinds.join(cores, ["gram", "core"]).select("doc", "anchor", "first", "windows")
+    single, _ = repeats(_ranges(packed.drop("first", "windows").join(unsettled, ["doc", "anchor"]), values, window, 1))
+    return whole.unionByName(single)
+
+
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """Every document with the runs of its windows that must go, as ``spans``."""
     listed = spans.groupBy("doc").agg(F.collect_list(F.struct("first", "windows")).alias("spans"))

@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from arrlens.llm import window_runs as shared
 from arrlens.llm.arrays import BYTE_VALUES, window_runs
 from arrlens.llm.passages import remove_repeated_passages
 from arrlens.llm.suffixes import multikey_sort, remove_repeated_strings
@@ -78,6 +79,17 @@ def test_the_first_of_equal_strings_can_stay(spark):
     assert {r[0]: (*r[1:4], bytes(r[4])) for r in got.collect()} == brute_strings(rows, 20, keep_first=True)
 
 
+@pytest.mark.parametrize(("seed", "most"), [(6, 1), (7, 3)])
+def test_texts_around_common_minimisers_match_brute_force(spark, monkeypatch, seed, most):
+    monkeypatch.setattr(shared, "MOST_TOGETHER", most)
+    rows = made_up_rows(seed)
+    table = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    assert {r[0]: tuple(r[1:]) for r in remove_repeated_passages(table, window=8, gram=3).collect()} == brute_passages(rows, 8)
+    for keep_first in (False, True):
+        got = remove_repeated_strings(table, length=20, gram=6, keep_first=keep_first)
+        assert {r[0]: (*r[1:4], bytes(r[4])) for r in got.collect()} == brute_strings(rows, 20, keep_first)
+
+
 def test_empty_tables_and_repeated_rows(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(none).count() == 0
