@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from arrlens.operators import arr, calendar, quality, staging
 from arrlens.sources.schemas import RAW_SUBSCRIPTION_SCHEMA
+from arrlens.sources.tables import read_subscription_records
 
 
 def d(month, day):
@@ -130,3 +131,9 @@ def test_fact_laws(spark, sf0001):
     assert per_account.where(F.col("n") != F.col("span") + 1).count() == 0
     assert per_account.where(F.col("changes") != F.col("last")).count() == 0
     assert per_account.where(F.col("news") > 1).count() == 0
+
+
+def test_expanded_months_stay_dealt_over_all_tasks(spark, sf0001):
+    series = arr.account_series(staging.stage_subscriptions(read_subscription_records(spark, sf0001)))
+    months = series.groupBy(F.spark_partition_id()).count().collect()
+    assert len(months) == int(spark.conf.get("spark.sql.shuffle.partitions"))
