@@ -6,9 +6,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from arrlens.operators import arr, calendar, quality, staging
+from arrlens.operators import arr, bookings, calendar, quality, staging
 from arrlens.sources.schemas import RAW_SUBSCRIPTION_SCHEMA
 from arrlens.sources.tables import read_subscription_records
+from tests.plans import steps
 
 
 def d(month, day):
@@ -137,3 +138,10 @@ def test_expanded_months_stay_dealt_over_all_tasks(spark, sf0001):
     series = arr.account_series(staging.stage_subscriptions(read_subscription_records(spark, sf0001)))
     months = series.groupBy(F.spark_partition_id()).count().collect()
     assert len(months) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_revenue_schedule_shuffles_no_filled_in_months(spark, sf0001):
+    staged = staging.stage_subscriptions(read_subscription_records(spark, sf0001))
+    plan = steps(bookings.recognize_revenue(staged, dt.date(2026, 6, 1)))
+    assert "Exchange" not in plan[: plan.index("Generate")]
+    assert plan.count("Exchange") == 2
