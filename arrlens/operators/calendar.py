@@ -62,13 +62,15 @@ def covered_months(
     return lo, hi
 
 
-def subscription_months(staged: DataFrame, include_end_month: bool = False) -> DataFrame:
+def subscription_months(
+    staged: DataFrame, include_end_month: bool = False, calendar_source: DataFrame | None = None
+) -> DataFrame:
     """One row per staged period and calendar month it is live at month end.
 
     A narrow expansion with no shuffle; periods spanning no month end yield
     nothing, and repeated staged rows give repeated output rows.
     """
-    lo, hi = covered_months(staged, include_end_month)
+    lo, hi = covered_months(staged, include_end_month, calendar_source)
     return (
         staged.select("account_id", "subscription_id", "product_line", "arr_usd", lo.alias("_lo"), hi.alias("_hi"))
         .where(F.col("_lo") <= F.col("_hi"))

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrlens.operators.arr import account_series, fact_from_series
+from arrlens.operators.arr import account_change_points, fact_from_series
 from arrlens.operators.calendar import month_spine, subscription_months
 from arrlens.operators.quality import (
     check_accepted_values,
@@ -25,6 +25,7 @@ from arrlens.operators.quality import (
     predicate_fails,
 )
 from arrlens.operators.staging import cast_subscriptions, stage_subscriptions
+from arrlens.operators.sweep import dealt, month_series
 
 ROW_KINDS = ("not_null", "expression", "audit")
 
@@ -70,29 +71,43 @@ def revenue_check_tables(
     ``staged`` is given where rows were taken out of the staged records.
     Staged rows with a null account form one account of their own here.
     ``materialize`` (for example ``DataFrame.checkpoint``) is applied to the
-    account-month series that both the account-month and the fact table are
-    projected from, so a job running many checks computes it once.
+    months in which accounts change, from which both the account-month and the
+    fact table are expanded, so a job running many checks computes them once.
+
+    Where looking for repeated keys would shuffle every month, a second entry
+    ``<table>_by_key`` has the same rows with equal keys already in one task.
     """
     staged = stage_subscriptions(raw) if staged is None else staged
-    series = account_series(staged, include_end_month)
+    points = account_change_points(staged, include_end_month)
+    by_account = points
     if materialize is not None:
-        series = materialize(series)
+        points = materialize(points)
+        by_account = dealt(points, "account_id")
+    series = month_series(points, ["account_id"], ["arr"])
+    series_by_key = month_series(by_account, ["account_id"], ["arr"])
     return {
         "raw": raw,
         "staged": staged,
         "spine": month_spine(staged, include_end_month),
         "subscription_months": subscription_months(staged, include_end_month),
-        "account_months": series.select(
-            "account_id",
-            "date_month",
-            F.col("arr").cast("double").alias("monthly_arr"),
-            F.col("first_month").alias("first_active_month"),
-            F.col("prev_arr").cast("double").alias("previous_month_arr"),
-        ),
+        "subscription_months_by_key": subscription_months(dealt(staged, "subscription_id"), include_end_month, staged),
+        "account_months": _account_months(series),
+        "account_months_by_key": _account_months(series_by_key),
         "fact": fact_from_series(series),
+        "fact_by_key": fact_from_series(series_by_key),
     }
 
 
+def _account_months(series: DataFrame) -> DataFrame:
+    return series.select(
+        "account_id",
+        "date_month",
+        F.col("arr").cast("double").alias("monthly_arr"),
+        F.col("first_month").alias("first_active_month"),
+        F.col("prev_arr").cast("double").alias("previous_month_arr"),
+    )
+
+
 def _row_failure(check: Check) -> F.Column:
     if check.check_kind == "not_null":
         return F.col(check.columns[0]).isNull()
@@ -117,51 +132,47 @@ def check_failing_rows(df: DataFrame, check: Check) -> DataFrame:
     raise ValueError(f"unknown check kind {kind!r} in check {check.check_name}")
 
 
-def _violations(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """(check_id, key, rows) of every check of one table, from one pass over it.
+def _violations(df: DataFrame, by_key: DataFrame, checks: Sequence[Check]) -> list[DataFrame]:
+    """(check_id, key, rows) of every check of one table.
 
     A row-level check has the null key.  A grouped check has one key for each
-    repeated or unknown value, as text.  Rows are counted per task before they
-    are shuffled, so a value that half of the table shares is one row from each.
+    repeated or unknown value, as text.  Each check for repeated keys groups
+    ``by_key`` by its own columns; all others share one pass over ``df``, which
+    only passes on what fails.
     """
-    grouped, by_row = [], []
+    found, failing = [], []
     for c in checks:
-        key = F.array(*(F.col(name).cast("string") for name in c.columns))
+        check_id = F.lit(c.check_id).cast("long").alias("check_id")
+        key = F.array(*(F.col(name).cast("string") for name in c.columns)).alias("key")
         if c.check_kind in ROW_KINDS:
-            counts, key = _row_failure(c), F.lit(None).cast("array<string>")
+            failing.append((_row_failure(c), F.struct(check_id, F.lit(None).cast("array<string>").alias("key"))))
         elif c.check_kind == "accepted_values":
-            counts = F.col(c.columns[0]).isNotNull() & ~F.col(c.columns[0]).isin(list(c.accepted_values or ()))
+            unknown = F.col(c.columns[0]).isNotNull() & ~F.col(c.columns[0]).isin(list(c.accepted_values or ()))
+            failing.append((unknown, F.struct(check_id, key)))
         elif c.check_kind == "unique":
-            counts = F.col(c.columns[0]).isNotNull()
+            repeated = check_unique(by_key, c.columns[0]).withColumnRenamed("unique_field", c.columns[0])
+            found.append(repeated.select(check_id, key, F.col("n_records").alias("rows")))
         elif c.check_kind == "unique_combination":
-            counts = F.lit(True)
+            found.append(check_unique_combination(by_key, c.columns).select(check_id, key, F.col("n_records").alias("rows")))
         else:
             raise ValueError(f"unknown check kind {c.check_kind!r} in check {c.check_name}")
-        mark = F.when(counts, F.struct(F.lit(c.check_id).cast("long").alias("check_id"), key.alias("key")))
-        (by_row if c.check_kind in ROW_KINDS else grouped).append((counts, mark))
-    # Few rows fail a row-level check; all others carry the marks of grouped checks alone.
-    marks = F.array(*(mark for _, mark in grouped + by_row))
-    if grouped and by_row:
-        fails = reduce(Column.__or__, (F.coalesce(counts, F.lit(False)) for counts, _ in by_row))
-        marks = F.when(fails, marks).otherwise(F.array(*(mark for _, mark in grouped)))
-    keyed = (
-        df.select(F.explode(marks).alias("mark"))
-        .where(F.col("mark").isNotNull())
-        .groupBy("mark.check_id", "mark.key")
-        .agg(F.count("*").alias("rows"))
-    )
-    once_is_fine = [c.check_id for c in checks if c.check_kind in ("unique", "unique_combination")]
-    return keyed.where(~F.col("check_id").isin(once_is_fine) | (F.col("rows") > 1))
+    if failing:
+        any_fails = reduce(Column.__or__, (F.coalesce(fails, F.lit(False)) for fails, _ in failing))
+        marks = F.array_compact(F.array(*(F.when(fails, mark) for fails, mark in failing)))
+        marked = df.where(any_fails).select(F.explode(marks).alias("mark"))
+        found.append(marked.groupBy("mark.check_id", "mark.key").agg(F.count("*").alias("rows")))
+    return found
 
 
 def violations(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """(check_id, key, rows) of every check; each table is passed over once."""
+    """(check_id, key, rows) of every check; ``_violations`` says what each table is passed over for."""
     by_table: dict[str, list[Check]] = defaultdict(list)
     for c in checks:
         if c.target_table not in tables:
             raise KeyError(f"check {c.check_name} targets unknown table {c.target_table!r}")
         by_table[c.target_table].append(c)
-    return reduce(DataFrame.unionByName, (_violations(tables[name], group) for name, group in by_table.items()))
+    found = (_violations(tables[name], tables.get(f"{name}_by_key", tables[name]), group) for name, group in by_table.items())
+    return reduce(DataFrame.unionByName, (df for of_table in found for df in of_table))
 
 
 def repeated_or_unknown(found: DataFrame, table: DataFrame, check: Check) -> DataFrame:

@@ -4,10 +4,11 @@ from datetime import date
 
 import pytest
 
-from arrlens.operators.checks import check_failing_rows, load_checks, revenue_check_tables, run_checks
+from arrlens.operators.checks import check_failing_rows, load_checks, revenue_check_tables, run_checks, violations
 from arrlens.plans.publishing import store_check_failures
 from arrlens.sources.schemas import RAW_SUBSCRIPTION_SCHEMA
 from arrlens.sources.tables import read_check_suite, read_subscription_records
+from tests.plans import steps
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +54,9 @@ def test_stored_failures_equal_each_check_run_alone(spark, odd_dir):
         rows = sorted(map(str, kept.collect()))
         assert rows == sorted(map(str, alone.collect()))
         assert report[check.check_id].failing_rows == len(rows)
+
+
+def test_looking_for_repeated_keys_shuffles_no_months(spark, defective, sf0001):
+    unique = read_check_suite(spark, sf0001).where("check_kind = 'unique_combination' and target_table = 'subscription_months'")
+    plan = steps(violations(revenue_check_tables(defective), load_checks(unique)))
+    assert "Exchange" not in plan[: plan.index("Generate")]
