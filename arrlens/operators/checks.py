@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrlens.operators.arr import account_change_points, fact_from_series
@@ -197,10 +197,7 @@ def run_checks(tables: Mapping[str, DataFrame], check_suite: DataFrame) -> DataF
 
 
 def with_failed_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Every row with the names of the checks it fails, repeated values included.
-
-    Only the values that do repeat are joined to the rows.
-    """
+    """Every row with the names of the checks it fails, repeated values included."""
     failed = []
     for c in checks:
         if c.check_kind in ROW_KINDS:
@@ -208,14 +205,14 @@ def with_failed_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         elif c.check_kind == "accepted_values":
             fails = F.col(c.columns[0]).isNotNull() & ~F.col(c.columns[0]).isin(list(c.accepted_values or ()))
         elif c.check_kind == "unique":
-            column, mark = c.columns[0], f"repeated_{c.check_id}"
-            repeated = check_unique(rows, column).select(F.col("unique_field").alias(column), F.lit(True).alias(mark))
-            rows, fails = rows.join(repeated, column, "left"), F.col(mark)
+            # A null value counts as 0, so it never repeats.
+            rows = rows.withColumn(f"rows_{c.check_id}", F.count(c.columns[0]).over(Window.partitionBy(c.columns[0])))
+            fails = F.col(f"rows_{c.check_id}") > 1
         else:
             raise ValueError(f"check {c.check_name} of kind {c.check_kind!r} does not single out rows")
         failed.append(F.when(fails, F.lit(c.check_name)))
-    marks = [f"repeated_{c.check_id}" for c in checks if c.check_kind == "unique"]
-    return rows.withColumn("failed_checks", F.array_compact(F.array(*failed))).drop(*marks)
+    counts = [f"rows_{c.check_id}" for c in checks if c.check_kind == "unique"]
+    return rows.withColumn("failed_checks", F.array_compact(F.array(*failed))).drop(*counts)
 
 
 def check_report(found: DataFrame, check_suite: DataFrame) -> DataFrame:
