@@ -4,7 +4,8 @@ from datetime import date
 
 import pytest
 
-from arrlens.operators.checks import check_failing_rows, load_checks, revenue_check_tables, run_checks, violations
+from arrlens.operators.checks import check_failing_rows, load_checks, revenue_check_tables, run_checks, violations, with_failed_checks
+from arrlens.operators.sweep import dealt
 from arrlens.plans.publishing import store_check_failures
 from arrlens.sources.schemas import RAW_SUBSCRIPTION_SCHEMA
 from arrlens.sources.tables import read_check_suite, read_subscription_records
@@ -60,3 +61,11 @@ def test_looking_for_repeated_keys_shuffles_no_months(spark, defective, sf0001):
     unique = read_check_suite(spark, sf0001).where("check_kind = 'unique_combination' and target_table = 'subscription_months'")
     plan = steps(violations(revenue_check_tables(defective), load_checks(unique)))
     assert "Exchange" not in plan[: plan.index("Generate")]
+
+
+def test_records_dealt_by_id_are_judged_without_another_shuffle(spark, defective, sf0001):
+    checks = load_checks(read_check_suite(spark, sf0001).where("target_table = 'staged'"))
+    staged = dealt(revenue_check_tables(defective)["staged"], "subscription_id").distinct()
+    judged = with_failed_checks(staged, checks)
+    assert steps(judged).count("Exchange") == 1
+    assert {r.subscription_id for r in judged.where("array_contains(failed_checks, 'unique_staged_subscription_id')").collect()} == {"a"}
