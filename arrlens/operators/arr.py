@@ -27,19 +27,19 @@ CHANGE_CATEGORIES = ["new", "upgrade", "downgrade", "churn", "reactivation", "no
 
 
 def account_change_points(
-    staged: DataFrame, include_end_month: bool = False, calendar_source: DataFrame | None = None
+    staged: DataFrame, include_end_month: bool = False, calendar_source: DataFrame | None = None, buckets: int = 1
 ) -> DataFrame:
     """Per account, the months where its live ARR changes (see the sweep module)."""
     lo, hi = covered_months(staged, include_end_month, calendar_source)
-    return month_change_points(staged, ["account_id"], lo, hi, {"arr": exact_money("arr_usd")})
+    return month_change_points(staged, ["account_id"], lo, hi, {"arr": exact_money("arr_usd")}, buckets)
 
 
 def account_series(
-    staged: DataFrame, include_end_month: bool = False, calendar_source: DataFrame | None = None
+    staged: DataFrame, include_end_month: bool = False, calendar_source: DataFrame | None = None, buckets: int = 1
 ) -> DataFrame:
     """Every account month from first to last live month, with decimal ``arr``,
     ``prev_arr``, ``live_periods``, ``first_month`` and ``last_month``."""
-    points = account_change_points(staged, include_end_month, calendar_source)
+    points = account_change_points(staged, include_end_month, calendar_source, buckets)
     return month_series(points, ["account_id"], ["arr"])
 
 
@@ -127,15 +127,16 @@ def fact_from_series(series: DataFrame) -> DataFrame:
 
 
 def monthly_arr_fact(
-    staged: DataFrame, include_end_month: bool = False, calendar_source: DataFrame | None = None
+    staged: DataFrame, include_end_month: bool = False, calendar_source: DataFrame | None = None, buckets: int = 1
 ) -> DataFrame:
     """The fact table: ARR per account and month, change, activity and label.
 
     Rows run from each account's first to its last live month, so an account
     that stops for good gets no churn row.  All arithmetic is exact on
-    4-decimal values; money is returned as double.
+    4-decimal values; money is returned as double.  With ``buckets``, no task
+    has accounts of two buckets (see ``sweep.key_bucket``).
     """
-    return fact_from_series(account_series(staged, include_end_month, calendar_source))
+    return fact_from_series(account_series(staged, include_end_month, calendar_source, buckets))
 
 
 # ---------------------------------------------------------------------------

@@ -18,6 +18,7 @@ from arrlens.functions.columns import month_start
 from arrlens.operators.arr import monthly_arr_fact
 from arrlens.operators.changes import merge_subscription_updates
 from arrlens.operators.staging import stage_subscriptions
+from arrlens.operators.sweep import key_bucket
 from arrlens.sources.catalog import ensure_database, qualified, stored
 from arrlens.sources.schemas import FACT_COLUMNS
 
@@ -28,7 +29,7 @@ PERIOD = ["account_id", "start_date", "end_date", "arr_usd"]
 
 
 def account_bucket(column: str = "account_id", buckets: int = 64) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+    return key_bucket(column, buckets=buckets)
 
 
 def bucket_digests(staged: DataFrame, buckets: int) -> DataFrame:
@@ -85,7 +86,8 @@ def refresh_fact(records: DataFrame, database: str, table_name: str = FACT_TABLE
     if stale:
         digests = F.broadcast(spark.createDataFrame(stale, f"{BUCKET} int, {DIGEST} long"))
         members = staged.withColumn(BUCKET, own_bucket).join(digests, BUCKET, "left_semi").drop(BUCKET)
-        fact = monthly_arr_fact(members, calendar_source=staged).select(*FACT_COLUMNS, own_bucket)
+        # Tasks that each hold one bucket write few files; otherwise every task would write to every bucket.
+        fact = monthly_arr_fact(members, calendar_source=staged, buckets=buckets).select(*FACT_COLUMNS, own_bucket)
         _overwrite_partitions(fact.join(digests, BUCKET).select(*FACT_COLUMNS, DIGEST, BUCKET), table)
         held = _stored_digests(spark, table)
     # A bucket without fact rows has nothing to overwrite its old ones with.

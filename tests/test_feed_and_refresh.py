@@ -125,6 +125,14 @@ def test_refresh_empties_buckets_and_follows_the_calendar(spark):
         assert same_rows(spark.table("refreshed_to_empty.fct_monthly_arr").select(*FACT_COLUMNS), full)
 
 
+def test_refresh_writes_each_bucket_in_few_files(spark):
+    """Made-up accounts, enough for every task to have some of each bucket if accounts were dealt otherwise."""
+    rows = [period(i, f"p{i}", date(2024, 1, 5), date(2024, 8, 4), 10.0) for i in range(1, 401)]
+    refresh.refresh_fact(spark.createDataFrame(rows, RAW_SUBSCRIPTION_SCHEMA), "refreshed_in_few_files", buckets=4)
+    files = spark.table("refreshed_in_few_files.fct_monthly_arr").select(F.input_file_name()).distinct().count()
+    assert 4 <= files <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def period(account, key, start, end, arr, product="Desktop"):
     return (account, key, 1, start, product, "active", start, end, arr)
 
